@@ -342,3 +342,93 @@ def job_failure_rate_rolling(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_table(spark: SparkSession, folder: str) -> DataFrame:
     return cat.latest_table(_area(spark, folder).catalog_tables)
+
+
+# --------------------------------------------------------------------------- latest output and publish
+
+
+def _physical_root(a: LandingArea, output_root: str, name: str) -> str:
+    """Where ``output_root`` lives: itself when absolute or a URI, else a fresh run folder."""
+    if output_root.startswith("/") or "://" in output_root:
+        return output_root
+    return f"{a.scratch(name)}/{output_root}"
+
+
+def _latest_outputs(a: LandingArea, output_root: str):
+    from landfall.plans import publish as pb
+    files, recs = pb.latest_records(a.routed, a.lines)
+    dirs = pb.write_latest_outputs(files, recs, output_root, _physical_root(a, output_root, "latest"))
+    return files, recs, dirs
+
+
+def cleaned_output_latest(spark: SparkSession, folder: str, output_root: str = "cleaned") -> DataFrame:
+    """Write each extension's newest readable routed file to ``output_root/<extension>``.
+
+    Returns the kept records of those files, one row per record.
+    """
+    _, recs, _ = _latest_outputs(_area(spark, folder), output_root)
+    return recs
+
+
+def discover_tables(spark: SparkSession, folder: str, output_root: str = "cleaned",
+                    database: str = "landing_catalog") -> DataFrame:
+    """Crawl the latest output and register one external table per directory."""
+    from landfall.plans import publish as pb
+    _, _, dirs = _latest_outputs(_area(spark, folder), output_root)
+    found = pb.discover_tables(spark, dirs)
+    pb.register_tables(spark, database, dirs)
+    return found
+
+
+def infer_table_schema(spark: SparkSession, folder: str, output_root: str = "cleaned") -> DataFrame:
+    """Columns and types of each directory of the latest output, from its written files."""
+    from landfall.plans import publish as pb
+    _, _, dirs = _latest_outputs(_area(spark, folder), output_root)
+    return pb.infer_table_schema(spark, dirs)
+
+
+def schema_changes(spark: SparkSession, folder: str, output_root: str = "cleaned",
+                   database: str = "landing_catalog") -> DataFrame:
+    """Column differences between the catalog and a re-crawl; changed tables are re-registered."""
+    from landfall.plans import publish as pb
+    a = _area(spark, folder)
+    _, _, dirs = _latest_outputs(a, output_root)
+    changes = cat.schema_changes(a.catalog_columns, pb.infer_table_schema(spark, dirs))
+    out = a.scratch("schema_changes")
+    changes.write.mode("overwrite").parquet(out)
+    changes = spark.read.parquet(out)
+    changed = {r["table_name"] for r in changes.select("table_name").distinct().collect()}
+    pb.register_tables(spark, database, dirs, replace=changed)
+    return changes
+
+
+def deprecate_missing_tables(spark: SparkSession, folder: str, output_root: str = "cleaned") -> DataFrame:
+    """Mark catalog tables without a data directory as deprecated; the catalog keeps them."""
+    from landfall.plans import publish as pb
+    a = _area(spark, folder)
+    _, _, dirs = _latest_outputs(a, output_root)
+    return cat.deprecate_missing(a.catalog_tables, pb.discover_tables(spark, dirs))
+
+
+def publish_on_success(spark: SparkSession, folder: str, output_root: str = "cleaned",
+                       database: str = "landing_catalog") -> DataFrame:
+    """Publish once for all successful cleaning runs; returns the resulting catalog state."""
+    from landfall.plans import publish as pb
+    a = _area(spark, folder)
+    when = pb.success_time(a.events)
+    if when is None:
+        return pb.unpublished_state(a.catalog_tables)
+    _, _, dirs = _latest_outputs(a, output_root)
+    return pb.publish(spark, database, a.catalog_tables, a.catalog_columns, dirs, when,
+                      output_root, a.scratch("catalog_state"))
+
+
+def published_view_rows(spark: SparkSession, folder: str, output_root: str = "cleaned",
+                        database: str = "landing_catalog") -> DataFrame:
+    """Every row and column of the published view, or no row when nothing was published."""
+    from landfall.plans import publish as pb
+    state = publish_on_success(spark, folder, output_root, database)
+    target = state.where("view_target").select("table_name").collect()
+    if not target:
+        return spark.createDataFrame([], "table_name string, columns array<string>, fields array<string>")
+    return pb.view_rows(spark, database, target[0]["table_name"])
