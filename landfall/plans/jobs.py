@@ -432,3 +432,32 @@ def published_view_rows(spark: SparkSession, folder: str, output_root: str = "cl
     if not target:
         return spark.createDataFrame([], "table_name string, columns array<string>, fields array<string>")
     return pb.view_rows(spark, database, target[0]["table_name"])
+
+
+def ingest_end_to_end(spark: SparkSession, folder: str, output_root: str = "cleaned",
+                      database: str = "landing_catalog", output: str | None = None) -> DataFrame:
+    """The whole flow: route, clean, report rejects and failures, publish, read the view.
+
+    Side tables under ``output``: ``rejected_arrivals``, ``run_events`` (one state event
+    per cleaned file), ``alerts`` (one per failed run, from the event table and these runs)
+    and ``catalog_state``. Returns the published view's rows.
+    """
+    from landfall.plans import publish as pb
+    from landfall.streaming.sinks import append_new_keys
+    a = _area(spark, folder)
+    out = output or a.scratch("ingest")
+    routed = a.routed
+    rt.rejected_arrivals(routed).write.mode("overwrite").parquet(f"{out}/rejected_arrivals")
+    _, _, dirs = _latest_outputs(a, output_root)
+    run_at = routed.agg(F.max("received_at").alias("t")).collect()[0]["t"]
+    iso = cleaning.isolate_failing_files(a.lines, a.cleaning_files)
+    cleaning.run_events(iso, run_at).drop("version_id").write.mode("overwrite").parquet(f"{out}/run_events")
+    events = a.events.unionByName(spark.read.parquet(f"{out}/run_events"))
+    append_new_keys(spark, ev.failure_alerts(events), f"{out}/alerts", ["event_id"])
+    when = pb.success_time(events)
+    if when is None or not dirs:
+        return spark.createDataFrame([], "table_name string, columns array<string>, fields array<string>")
+    state = pb.publish(spark, database, a.catalog_tables, a.catalog_columns, dirs, when,
+                       output_root, f"{out}/catalog_state")
+    target = state.where("view_target").select("table_name").collect()[0]["table_name"]
+    return pb.view_rows(spark, database, target)
