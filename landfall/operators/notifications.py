@@ -96,13 +96,15 @@ def parse_notifications(messages: DataFrame) -> DataFrame:
         F.when(status == VALID, F.size(F.filter(recs, bad))).cast("int").alias("bad_records"))
 
 
-def body_arrivals(messages: DataFrame) -> DataFrame:
+def body_arrivals(messages: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Every earliest delivery exploded to one row per record, plus one row per bad body.
 
     Columns: message_id, received_at, status, pos (null for bad bodies) and the record
-    columns (null for bad bodies).
+    columns (null for bad bodies). With ``deduplicated`` the input already holds one row
+    per message (a stream of first deliveries), so no aggregation is planned.
     """
-    first = first_deliveries(messages).withColumn("_v", F.try_parse_json("body"))
+    first = messages if deduplicated else first_deliveries(messages)
+    first = first.withColumn("_v", F.try_parse_json("body"))
     status = body_status(F.col("_v"))
     recs = F.when(status == VALID, _records(F.col("_v")))
     exploded = (first.select("message_id", "received_at", status.alias("status"),
@@ -111,9 +113,9 @@ def body_arrivals(messages: DataFrame) -> DataFrame:
                            "status", *record_columns(F.col("_rec")))
 
 
-def unnest_notifications(messages: DataFrame) -> DataFrame:
+def unnest_notifications(messages: DataFrame, deduplicated: bool = False) -> DataFrame:
     """One arrival row per record of every valid body (earliest delivery of each message)."""
-    return (body_arrivals(messages).where(F.col("status") == VALID)
+    return (body_arrivals(messages, deduplicated).where(F.col("status") == VALID)
             .select("message_id", "pos", "received_at", "event_time", "event_name", "bucket",
                     "object_key", "size_bytes", "version_id", "sequencer"))
 

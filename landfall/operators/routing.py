@@ -138,22 +138,22 @@ def _decision(rule_present: Column) -> Column:
             .otherwise(F.lit(OUT_OF_BOUNDS)))
 
 
-def arrivals_with_keys(messages: DataFrame) -> DataFrame:
+def arrivals_with_keys(messages: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Body-level rows and records of the earliest deliveries, with extension and size_mb."""
-    return (body_arrivals(messages)
+    return (body_arrivals(messages, deduplicated)
             .withColumn("extension", file_extension(F.col("object_key")))
             .withColumn("size_mb", size_mb(F.col("size_bytes"))))
 
 
 def route_arrivals(messages: DataFrame, rules: DataFrame, *, keep_bounds: bool = False,
-                   keep_record: bool = False) -> DataFrame:
+                   keep_record: bool = False, deduplicated: bool = False) -> DataFrame:
     """Decide every announced file: routed, no_rule, invalid_rule, out_of_bounds, missing_field,
     or a body-level malformed_json / no_records row.
 
     The rule check comes before the size check. ``keep_bounds`` adds the rule's bounds and
     ``keep_record`` the remaining record fields (version id, event time...).
     """
-    arrivals = arrivals_with_keys(messages)
+    arrivals = arrivals_with_keys(messages, deduplicated)
     r = broadcast_dimension(rules.select(*RULE_COLUMNS).withColumn("_rule", F.lit(True)))
     joined = arrivals.join(r, arrivals["extension"] == r["file_type"], "left")
     routed = joined.withColumn("decision", _decision(F.col("_rule").isNotNull()))
@@ -166,6 +166,22 @@ def route_arrivals(messages: DataFrame, rules: DataFrame, *, keep_bounds: bool =
     return routed.select(*cols)
 
 
+def route_objects(objects: DataFrame, rules: DataFrame) -> DataFrame:
+    """Route listed object versions (no message): the same extension, rule and size checks.
+
+    Columns: version_id, bucket, object_key, size_bytes, last_modified, extension,
+    size_mb, decision.
+    """
+    r = broadcast_dimension(rules.select(*RULE_COLUMNS).withColumn("_rule", F.lit(True)))
+    o = (objects.select("version_id", "bucket", "object_key", "size_bytes", "last_modified")
+         .withColumn("extension", file_extension(F.col("object_key")))
+         .withColumn("size_mb", size_mb(F.col("size_bytes")))
+         .withColumn("status", F.lit(VALID)))
+    j = o.join(r, o["extension"] == r["file_type"], "left")
+    return j.select("version_id", "bucket", "object_key", "size_bytes", "last_modified", "extension",
+                    "size_mb", _decision(F.col("_rule").isNotNull()).alias("decision"))
+
+
 def route_with_rule_history(messages: DataFrame, rules: DataFrame, changes: DataFrame) -> DataFrame:
     """Route each arrival with the rule in force when its message was first received."""
     arrivals = arrivals_with_keys(messages)
