@@ -66,10 +66,13 @@ def clean_job(lines: DataFrame, routed: DataFrame, job_name: str) -> DataFrame:
     return job_result(kept)
 
 
-def isolate_failing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per routed file: 'failed' when it has no non-empty line, else 'succeeded' and its kept count."""
-    readable = dl.readable_versions(lines).withColumn("_readable", F.lit(True))
-    _, kept = clean_records(lines, files)
+def isolation(files: DataFrame, hdrs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per routed file: 'failed' when it has no header, else 'succeeded' and its kept count.
+
+    A file has a header exactly when it has a non-empty line, so the headers of the scan
+    tell which files a cleaning job can read; no second pass over the lines is needed.
+    """
+    readable = hdrs.select("version_id").withColumn("_readable", F.lit(True))
     counts = kept.groupBy("version_id").agg(F.count(F.lit(1)).alias("_kept"))
     ok = F.coalesce(F.col("_readable"), F.lit(False))
     return (files.join(readable, "version_id", "left").join(counts, "version_id", "left")
@@ -78,6 +81,12 @@ def isolate_failing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
                     F.when(ok, F.coalesce(F.col("_kept"), F.lit(0))).cast("bigint").alias("rows_kept")))
 
 
+def isolate_failing_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per routed file: 'failed' when it has no non-empty line, else 'succeeded' and its kept count."""
+    hdrs, kept = clean_records(lines, files)
+    return isolation(files, hdrs, kept)
+
+
 def run_events(isolation: DataFrame, when: datetime | None = None) -> DataFrame:
     """One job state event per file run, in the shape of the job event stream."""
     when = when or datetime.now(timezone.utc)
@@ -121,14 +130,39 @@ def clean_file(spark: SparkSession, lines: DataFrame, version_id: str, sep: str,
 # --------------------------------------------------------------------------- many files
 
 
-def clean_files(lines: DataFrame, files: DataFrame, output_root: str) -> tuple[DataFrame, DataFrame]:
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet at ``path`` and return the stored table.
+
+    Later steps read the stored rows instead of re-tokenising the lines, and a lost
+    executor re-reads them instead of recomputing the scan.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+STAGED_RECORD_COLUMNS = ["version_id", "object_key", "line_no", "fields", "columns"]
+
+
+def clean_files(lines: DataFrame, files: DataFrame, output_root: str,
+                stage_root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Clean a batch of files in one pass and write one partition per file.
 
     ``files`` has version_id, sep and extension. Output goes to
     ``output_root/extension=<ext>/file_id=<version>/``; rewriting a file replaces only its
     own partition. Returns (headers, kept records).
+
+    With ``stage_root`` the headers and kept records are stored there first, so the lines
+    are tokenised once and the written files, the returned records and any counts made
+    from them all read the stored rows.
     """
-    hdrs, kept = clean_records(lines, files)
+    if stage_root is None:
+        hdrs, kept = clean_records(lines, files)
+    else:
+        files = stage(files, f"{stage_root}/files")
+        dlines = dl.delimited_lines(lines, files.select("version_id", "sep"))
+        hdrs = stage(dl.headers(dlines), f"{stage_root}/headers")
+        kept = stage(dl.drop_null_records(dl.records(dlines, hdrs)).select(*STAGED_RECORD_COLUMNS),
+                     f"{stage_root}/kept")
     tagged = hdrs.join(files.select("version_id", "extension"), "version_id")
     write_partitioned(file_lines(tagged, kept, ["extension"]), output_root, ["extension"])
     return hdrs, kept

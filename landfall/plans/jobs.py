@@ -224,7 +224,7 @@ def clean_file(spark: SparkSession, folder: str, output: str | None = None) -> D
     files = (dl.delimited_lines(a.lines).select("version_id", "sep", "object_key").distinct()
              .withColumn("extension", F.substring_index("object_key", ".", -1)))
     out = output or a.scratch("clean_file")
-    _, kept = cleaning.clean_files(a.lines, files, out)
+    _, kept = cleaning.clean_files(a.lines, files, out, a.scratch("clean_file_stage"))
     return cleaning.job_result(kept)
 
 
@@ -232,8 +232,9 @@ def _clean_job(spark: SparkSession, folder: str, job: str, output: str | None) -
     a = _area(spark, folder)
     files = a.cleaning_files.where(F.col("job_name") == job)
     out = output or a.scratch(job)
-    _, kept = cleaning.clean_files(a.lines, files, f"{out}/data")
-    cleaning.run_events(cleaning.isolate_failing_files(a.lines, files)).write.mode("append").parquet(f"{out}/events")
+    hdrs, kept = cleaning.clean_files(a.lines, files, f"{out}/data", f"{out}/stage")
+    files = spark.read.parquet(f"{out}/stage/files")
+    cleaning.run_events(cleaning.isolation(files, hdrs, kept)).write.mode("append").parquet(f"{out}/events")
     return cleaning.job_result(kept)
 
 
@@ -260,8 +261,9 @@ def cleaned_output_all(spark: SparkSession, folder: str, output: str | None = No
     """Every routed file's kept records, one partition per file under its extension."""
     a = _area(spark, folder)
     out = output or a.scratch("cleaned_all")
-    _, kept = cleaning.clean_files(a.lines, a.cleaning_files, out)
-    files = a.cleaning_files.select("version_id", "extension")
+    stage = a.scratch("cleaned_all_stage")
+    _, kept = cleaning.clean_files(a.lines, a.cleaning_files, out, stage)
+    files = spark.read.parquet(f"{stage}/files").select("version_id", "extension")
     return (kept.join(files, "version_id")
             .select("extension", "version_id", F.col("line_no").cast("int").alias("line_no"),
                     "columns", "fields"))

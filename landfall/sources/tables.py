@@ -13,11 +13,30 @@ TABLES = (
     "routing_rules", "rule_changes", "catalog_tables", "catalog_columns",
 )
 
+# tables whose every row goes through per-line work (tokenising, cleaning)
+LINE_TABLES = ("object_lines",)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer tasks than the session has cores.
+
+    A table stored as one large row group (or any unsplittable file) is read by a single
+    task, and every narrow step after it (tokenising, cleaning, joins against broadcast
+    headers) would run in that task too. Round-robin keeps one big file from filling a
+    task. A scan already split into at least as many partitions as cores is returned as
+    it is, so a large table gains no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landing table from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in LINE_TABLES else df
