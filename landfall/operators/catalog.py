@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from landfall.functions.delimited import written_value
 
 
+# Reference SQL (DuckDB, tables registered as views under their names) stating which table
+# the view points at; the tests compare latest_table with it.
+LATEST_TABLE_SQL = """
+SELECT table_name, created_at FROM catalog_tables ORDER BY created_at DESC, table_name ASC LIMIT 1
+"""
+
+
 class EmptyCatalogError(LookupError):
     """There is no table to choose."""
 

@@ -20,6 +20,70 @@ SUCCESS = "success"
 FAILURE = "failure"
 OTHER = "other"
 
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# job-event reports return; the tests compare each report with it.
+_CLEANING_STATE_EVENTS = """
+    SELECT DISTINCT ON (event_id) *
+    FROM job_events
+    WHERE source = 'etl.jobs' AND detail_type = 'Job State Change'
+      AND detail.jobName IN ('clean_csv', 'clean_tsv')
+"""
+
+_OUTCOME_OF_STATE = "CASE {0} WHEN 'SUCCEEDED' THEN 'success' WHEN 'FAILED' THEN 'failure' ELSE 'other' END"
+
+JOB_OUTCOMES_SQL = f"""
+SELECT event_id, event_time, detail.jobName AS job_name, detail.jobRunId AS run_id,
+       detail.state AS state, {_OUTCOME_OF_STATE.format("detail.state")} AS outcome
+FROM ({_CLEANING_STATE_EVENTS}) e
+"""
+
+FAILURE_ALERTS_SQL = f"""
+SELECT event_id, detail.jobRunId AS run_id, event_time, detail.jobName AS job_name,
+       detail.message AS message
+FROM ({_CLEANING_STATE_EVENTS}) e
+WHERE detail.state = 'FAILED'
+"""
+
+RUN_OUTCOMES_DAILY_SQL = f"""
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, job_name,
+       count(*) AS events,
+       count(*) FILTER (WHERE outcome = 'success') AS successes,
+       count(*) FILTER (WHERE outcome = 'failure') AS failures,
+       count(*) FILTER (WHERE outcome = 'other') AS others
+FROM ({JOB_OUTCOMES_SQL}) o
+GROUP BY 1, 2
+"""
+
+DUPLICATE_JOB_EVENTS_SQL = """
+WITH copies AS (
+    SELECT event_id, count(*) AS copies FROM job_events GROUP BY event_id HAVING count(*) > 1
+), variants AS (
+    SELECT event_id, count(*) AS variants FROM (SELECT DISTINCT * FROM job_events) GROUP BY event_id
+)
+SELECT c.event_id, c.copies, v.variants = 1 AS identical
+FROM copies c JOIN variants v USING (event_id)
+"""
+
+FINAL_STATE_PER_RUN_SQL = f"""
+WITH runs AS (
+    SELECT DISTINCT ON (event_id) *
+    FROM job_events
+    WHERE source = 'etl.jobs' AND detail.jobName IN ('clean_csv', 'clean_tsv')
+      AND detail.jobRunId IS NOT NULL
+), ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY detail.jobRunId ORDER BY event_time DESC, event_id DESC) AS rn,
+           count(*) OVER (PARTITION BY detail.jobRunId) AS events,
+           min(event_time) OVER (PARTITION BY detail.jobRunId) AS first_event_time
+    FROM runs
+)
+SELECT detail.jobRunId AS run_id, detail.jobName AS job_name, events, first_event_time,
+       event_time AS last_event_time, detail.state AS last_state, detail_type AS last_detail_type,
+       {_OUTCOME_OF_STATE.format("detail.state")} AS outcome
+FROM ranked
+WHERE rn = 1
+"""
+
 
 def classify_state(state: Column) -> Column:
     """'success' for SUCCEEDED, 'failure' for FAILED, 'other' for anything else (null included)."""

@@ -11,6 +11,42 @@ from landfall.functions.timeutil import floor_to, seconds_between, utc_date, utc
 
 LATE_AFTER_SECONDS = 3600
 
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# listing reports return; the tests compare each report with it.
+REUPLOADED_KEYS_SQL = """
+SELECT o.bucket, o.object_key,
+       count(*) AS versions,
+       min(o.last_modified) AS first_modified,
+       max(o.last_modified) AS last_modified,
+       sum(o.size_bytes) AS total_bytes,
+       arg_max(o.version_id, (o.last_modified, o.version_id)) AS latest_version_id
+FROM landing_objects o
+GROUP BY o.bucket, o.object_key
+HAVING count(*) > 1
+"""
+
+TOP_PREFIXES_BY_BYTES_SQL = """
+WITH per_prefix AS (
+    SELECT split_part(object_key, '/', 1) AS prefix, count(*) AS objects, sum(size_bytes) AS bytes
+    FROM landing_objects
+    GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY bytes DESC, prefix ASC) AS INTEGER) AS rank,
+       prefix, objects, bytes
+FROM per_prefix
+ORDER BY rank
+LIMIT 10
+"""
+
+SIZE_HISTOGRAM_BY_TYPE_SQL = """
+SELECT regexp_extract(object_key, '[^.]*$') AS extension,
+       CAST(CASE WHEN size_bytes = 0 THEN -1 ELSE length(bin(size_bytes)) - 1 END AS INTEGER) AS size_class,
+       count(*) AS objects,
+       sum(size_bytes) AS bytes
+FROM landing_objects
+GROUP BY 1, 2
+"""
+
 
 def reuploaded_keys(objects: DataFrame) -> DataFrame:
     latest = F.max_by("version_id", F.struct("last_modified", "version_id"))

@@ -38,16 +38,19 @@ def build_session(app_name: str = "landfall", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a private folder is created and
-    recorded in the session so later calls agree.
+    Every job's intermediate tables and stream checkpoints live under it, so a lost
+    executor or a restarted driver finds them again. Only a local-mode session (a test or
+    a laptop run) without the setting gets a private folder, recorded in the session so
+    later calls agree; on a cluster the setting is required.
     """
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="landfall-ckpt-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
