@@ -19,6 +19,7 @@ from landfall.functions.delimited import (
     strip_cr, token_values,
 )
 from landfall.functions.keys import file_extension, folder
+from landfall.sources.tables import spread
 
 # key suffixes the default readers take, and their separators
 CSV_SUFFIXES = (".csv", ".CSV", ".txt")
@@ -52,7 +53,7 @@ def delimited_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFra
         out = lines.withColumn("sep", dialect_by_suffix(F.col("object_key"))).where(F.col("sep").isNotNull())
     else:
         out = lines.join(files.select("version_id", "sep"), "version_id")
-    return out.withColumn("l", strip_cr(F.col("line")))
+    return spread(out, lines).withColumn("l", strip_cr(F.col("line")))
 
 
 def headers(dlines: DataFrame) -> DataFrame:
