@@ -17,6 +17,60 @@ MALFORMED_JSON = "malformed_json"
 NO_RECORDS = "no_records"
 VALID = "valid"
 
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# message reports return; the tests compare each report with it.
+REDELIVERED_MESSAGES_SQL = """
+WITH per_message AS (
+    SELECT message_id, count(*) AS deliveries,
+           min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+           max(receive_count) AS max_receive_count, count(DISTINCT body) > 1 AS bodies_differ
+    FROM landing_messages
+    GROUP BY message_id
+    HAVING count(*) > 1
+), distinct_rows AS (
+    SELECT message_id, count(*) AS distinct_rows
+    FROM (SELECT DISTINCT * FROM landing_messages)
+    GROUP BY message_id
+)
+SELECT p.message_id, p.deliveries, p.deliveries - d.distinct_rows AS exact_copies,
+       p.first_received_at, p.last_received_at, p.max_receive_count, p.bodies_differ
+FROM per_message p JOIN distinct_rows d USING (message_id)
+"""
+
+PARSE_NOTIFICATIONS_SQL = """
+WITH firsts AS (
+    SELECT message_id, count(*) AS deliveries,
+           min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+           arg_min(body, (received_at, receive_count, body)) AS body
+    FROM landing_messages
+    GROUP BY message_id
+), judged AS (
+    SELECT *,
+           CASE WHEN NOT json_valid(body) THEN 'malformed_json'
+                WHEN coalesce(json_type(body, '$.Records'), '') <> 'ARRAY'
+                     OR json_array_length(body, '$.Records') = 0 THEN 'no_records'
+                ELSE 'valid' END AS status
+    FROM firsts
+), records AS (
+    SELECT message_id, unnest(CAST(json_extract(body, '$.Records') AS JSON[])) AS r
+    FROM judged
+    WHERE status = 'valid'
+), per_message AS (
+    SELECT message_id, count(*) AS record_count,
+           count(*) FILTER (WHERE json_extract_string(r, '$.s3.bucket.name') IS NULL
+                               OR json_extract_string(r, '$.s3.object.key') IS NULL
+                               OR NOT (coalesce(json_type(r, '$.s3.object.size'), '') = 'BIGINT'
+                                       OR (json_type(r, '$.s3.object.size') = 'UBIGINT'
+                                           AND CAST(json_extract(r, '$.s3.object.size') AS UBIGINT)
+                                               <= 9223372036854775807))) AS bad_records
+    FROM records
+    GROUP BY message_id
+)
+SELECT j.message_id, j.deliveries, j.first_received_at, j.last_received_at, j.status,
+       CAST(p.record_count AS INTEGER) AS record_count, CAST(p.bad_records AS INTEGER) AS bad_records
+FROM judged j LEFT JOIN per_message p USING (message_id)
+"""
+
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per message id: its earliest delivery (ties broken deterministically).

@@ -13,7 +13,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from landfall.operators import catalog, jobs as job_ops, landing
+from landfall.operators import catalog, jobs as job_ops, landing, notifications
 from landfall.plans import jobs
 from landfall.sources.tables import TABLES, table_path
 
@@ -27,6 +27,8 @@ CASES = {
     "duplicate_job_events": job_ops.DUPLICATE_JOB_EVENTS_SQL,
     "final_state_per_run": job_ops.FINAL_STATE_PER_RUN_SQL,
     "latest_table": catalog.LATEST_TABLE_SQL,
+    "redelivered_messages": notifications.REDELIVERED_MESSAGES_SQL,
+    "parse_notifications": notifications.PARSE_NOTIFICATIONS_SQL,
 }
 
 
