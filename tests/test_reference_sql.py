@@ -13,7 +13,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from landfall.operators import catalog, jobs as job_ops, landing, notifications
+from landfall.operators import catalog, jobs as job_ops, landing, notifications, routing
 from landfall.plans import jobs
 from landfall.sources.tables import TABLES, table_path
 
@@ -29,6 +29,9 @@ CASES = {
     "latest_table": catalog.LATEST_TABLE_SQL,
     "redelivered_messages": notifications.REDELIVERED_MESSAGES_SQL,
     "parse_notifications": notifications.PARSE_NOTIFICATIONS_SQL,
+    "route_arrivals": routing.ROUTE_ARRIVALS_SQL,
+    "arrival_decision_counts": routing.ARRIVAL_DECISION_COUNTS_SQL,
+    "daily_routed_volume": routing.DAILY_ROUTED_VOLUME_SQL,
 }
 
 
