@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.keys import decode_key, file_extension, size_class, top_prefix
 from landfall.functions.timeutil import floor_to, seconds_between, utc_date, utc_hour
+from landfall.operators.notifications import ARRIVAL_FIELDS_SQL
 
 LATE_AFTER_SECONDS = 3600
 
@@ -47,6 +48,14 @@ FROM landing_objects
 GROUP BY 1, 2
 """
 
+HOURLY_ARRIVALS_BY_BUCKET_SQL = f"""
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS hour, bucket,
+       count(*) AS arrivals, coalesce(sum(size_bytes), 0) AS bytes
+FROM ({ARRIVAL_FIELDS_SQL}) a
+WHERE bucket IS NOT NULL
+GROUP BY 1, 2
+"""
+
 
 def reuploaded_keys(objects: DataFrame) -> DataFrame:
     latest = F.max_by("version_id", F.struct("last_modified", "version_id"))

@@ -37,6 +37,42 @@ SELECT p.message_id, p.deliveries, p.deliveries - d.distinct_rows AS exact_copie
 FROM per_message p JOIN distinct_rows d USING (message_id)
 """
 
+# the common table expressions that flatten first deliveries into record fields
+ARRIVAL_FIELD_CTES_SQL = """
+WITH firsts AS (
+    SELECT message_id, arg_min(received_at, (received_at, receive_count, body)) AS received_at,
+           arg_min(body, (received_at, receive_count, body)) AS body
+    FROM landing_messages
+    GROUP BY message_id
+), judged AS (
+    SELECT *,
+           CASE WHEN NOT json_valid(body) THEN 'malformed_json'
+                WHEN coalesce(json_type(body, '$.Records'), '') <> 'ARRAY'
+                     OR json_array_length(body, '$.Records') = 0 THEN 'no_records'
+                ELSE 'valid' END AS status
+    FROM firsts
+), positions AS (
+    SELECT message_id, received_at, body,
+           unnest(range(CAST(json_array_length(body, '$.Records') AS BIGINT))) AS pos
+    FROM judged
+    WHERE status = 'valid'
+), records AS (
+    SELECT message_id, received_at, pos, json_extract(body, '$.Records[' || pos || ']') AS r
+    FROM positions
+), fields AS (
+    SELECT message_id, CAST(pos AS INTEGER) AS pos, received_at,
+           json_extract_string(r, '$.s3.bucket.name') AS bucket,
+           json_extract_string(r, '$.s3.object.key') AS object_key,
+           CASE WHEN json_type(r, '$.s3.object.size') = 'BIGINT'
+                     OR (json_type(r, '$.s3.object.size') = 'UBIGINT'
+                         AND CAST(json_extract(r, '$.s3.object.size') AS UBIGINT) <= 9223372036854775807)
+                THEN CAST(json_extract(r, '$.s3.object.size') AS BIGINT) END AS size_bytes
+    FROM records
+)"""
+
+# one row per record of a valid body: message_id, pos, received_at, bucket, object_key, size_bytes
+ARRIVAL_FIELDS_SQL = ARRIVAL_FIELD_CTES_SQL + "\nSELECT * FROM fields\n"
+
 PARSE_NOTIFICATIONS_SQL = """
 WITH firsts AS (
     SELECT message_id, count(*) AS deliveries,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.keys import file_extension, input_path, output_path, size_mb
 from landfall.functions.timeutil import utc_date
-from landfall.operators.notifications import VALID, body_arrivals
+from landfall.operators.notifications import ARRIVAL_FIELD_CTES_SQL, VALID, body_arrivals
 
 ROUTED = "routed"
 NO_RULE = "no_rule"
@@ -29,37 +29,7 @@ RULE_COLUMNS = ("file_type", "min_size_mb", "max_size_mb", "job_name")
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating what the
 # router decides for every announced file; the tests compare route_arrivals with it.
-ROUTE_ARRIVALS_SQL = """
-WITH firsts AS (
-    SELECT message_id, arg_min(received_at, (received_at, receive_count, body)) AS received_at,
-           arg_min(body, (received_at, receive_count, body)) AS body
-    FROM landing_messages
-    GROUP BY message_id
-), judged AS (
-    SELECT *,
-           CASE WHEN NOT json_valid(body) THEN 'malformed_json'
-                WHEN coalesce(json_type(body, '$.Records'), '') <> 'ARRAY'
-                     OR json_array_length(body, '$.Records') = 0 THEN 'no_records'
-                ELSE 'valid' END AS status
-    FROM firsts
-), positions AS (
-    SELECT message_id, received_at, body,
-           unnest(range(CAST(json_array_length(body, '$.Records') AS BIGINT))) AS pos
-    FROM judged
-    WHERE status = 'valid'
-), records AS (
-    SELECT message_id, received_at, pos, json_extract(body, '$.Records[' || pos || ']') AS r
-    FROM positions
-), fields AS (
-    SELECT message_id, CAST(pos AS INTEGER) AS pos, received_at,
-           json_extract_string(r, '$.s3.bucket.name') AS bucket,
-           json_extract_string(r, '$.s3.object.key') AS object_key,
-           CASE WHEN json_type(r, '$.s3.object.size') = 'BIGINT'
-                     OR (json_type(r, '$.s3.object.size') = 'UBIGINT'
-                         AND CAST(json_extract(r, '$.s3.object.size') AS UBIGINT) <= 9223372036854775807)
-                THEN CAST(json_extract(r, '$.s3.object.size') AS BIGINT) END AS size_bytes
-    FROM records
-), decided AS (
+_ROUTE_DECISIONS_SQL = ARRIVAL_FIELD_CTES_SQL + """, decided AS (
     SELECT f.*, regexp_extract(f.object_key, '[^.]*$') AS extension,
            f.size_bytes / 1048576.0 AS size_mb
     FROM fields f
@@ -70,15 +40,37 @@ SELECT d.message_id, d.pos, d.received_at, d.bucket, d.object_key, d.size_bytes,
             WHEN r.file_type IS NULL THEN 'no_rule'
             WHEN r.min_size_mb IS NULL OR r.max_size_mb IS NULL THEN 'invalid_rule'
             WHEN d.size_mb BETWEEN r.min_size_mb AND r.max_size_mb THEN 'routed'
-            ELSE 'out_of_bounds' END AS decision
+            ELSE 'out_of_bounds' END AS decision,
+       r.min_size_mb, r.max_size_mb
 FROM decided d LEFT JOIN routing_rules r ON r.file_type = d.extension
 UNION ALL
 SELECT message_id, CAST(NULL AS INTEGER), received_at, NULL, NULL, CAST(NULL AS BIGINT), NULL,
-       CAST(NULL AS DOUBLE), NULL, status
+       CAST(NULL AS DOUBLE), NULL, status, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)
 FROM judged
 WHERE status <> 'valid'
 """
 
+ROUTE_ARRIVALS_SQL = f"""
+SELECT message_id, pos, received_at, bucket, object_key, size_bytes, extension, size_mb,
+       job_name, decision
+FROM ({_ROUTE_DECISIONS_SQL}) d
+"""
+
+REJECTED_ARRIVALS_SQL = f"""
+SELECT message_id, pos, received_at, bucket, object_key, size_bytes, extension, decision,
+       CASE WHEN decision IN ('out_of_bounds', 'invalid_rule') THEN min_size_mb END AS min_size_mb,
+       CASE WHEN decision IN ('out_of_bounds', 'invalid_rule') THEN max_size_mb END AS max_size_mb
+FROM ({_ROUTE_DECISIONS_SQL}) d
+WHERE decision <> 'routed'
+"""
+
+JOB_MANIFEST_SQL = f"""
+SELECT message_id, pos, job_name, 's3://' || bucket || '/' || object_key AS input_path,
+       'cleaned/' || extension AS output_path, size_mb AS file_size, extension AS file_extension
+FROM ({_ROUTE_DECISIONS_SQL}) d
+WHERE decision = 'routed'
+"""
+
 
 ARRIVAL_DECISION_COUNTS_SQL = f"""
 SELECT extension, decision, count(*) AS arrivals, coalesce(sum(size_mb), 0) AS mib

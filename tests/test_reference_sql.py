@@ -32,6 +32,9 @@ CASES = {
     "route_arrivals": routing.ROUTE_ARRIVALS_SQL,
     "arrival_decision_counts": routing.ARRIVAL_DECISION_COUNTS_SQL,
     "daily_routed_volume": routing.DAILY_ROUTED_VOLUME_SQL,
+    "rejected_arrivals": routing.REJECTED_ARRIVALS_SQL,
+    "job_manifest": routing.JOB_MANIFEST_SQL,
+    "hourly_arrivals_by_bucket": landing.HOURLY_ARRIVALS_BY_BUCKET_SQL,
 }
 
 
