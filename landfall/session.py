@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,11 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder name under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = f"{root}/landfall/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, unique folder name under the checkpoint root for one run of one job.
+
+    The folder does not exist yet: whatever writes to it first creates it, on whichever
+    filesystem the root names.
+    """
+    return f"{checkpoint_root(spark)}/landfall/{name}-{uuid.uuid4().hex[:12]}"
