@@ -7,6 +7,7 @@ first. A text has as many tokens as symbols at the start, less one for every mer
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -17,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from landfall.llm.frames import map_texts
 
 SPACE = "▁"
-MEMO_WORDS = 500_000
+MEMO_WORDS = 1_000_000
 _RUN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -89,6 +90,12 @@ class PieceCounter(dict):
         return sum(map(self._size, _RUN.findall(line)))
 
 
+@lru_cache(maxsize=1)
+def piece_counter(model: bytes) -> PieceCounter:
+    """The counter of this Python process; later tasks profit from the words it knows."""
+    return PieceCounter(model)
+
+
 def token_counts(docs: DataFrame, model: bytes, token_limit: int = 4096) -> DataFrame:
     """doc_id, n_bytes (UTF-8), n_tokens and over_limit of every document.
 
@@ -98,7 +105,7 @@ def token_counts(docs: DataFrame, model: bytes, token_limit: int = 4096) -> Data
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
-        counter = PieceCounter(shared.value)
+        counter = piece_counter(shared.value)
         return lambda texts: [np.array([len(t.encode("utf-8", "surrogatepass")) for t in texts], np.int64),
                               np.array([counter.count(t) for t in texts], np.int64)]
 
