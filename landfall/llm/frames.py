@@ -12,13 +12,14 @@ from landfall.session import scratch_path
 ROWS_AT_ONCE = 256
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return it as read back.
 
     Cuts lineage: a later loss of an executor repeats reads of these files, not the work.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    (df.write.mode("overwrite").option("compression", codec).option("parquet.compression.codec.zstd.level", 1)
+     .parquet(path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

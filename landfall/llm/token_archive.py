@@ -21,11 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import ROWS_AT_ONCE
-from landfall.llm.tokens import WordEncoder
+from landfall.llm.frames import ROWS_AT_ONCE, stored
+from landfall.llm.tokens import word_encoder
 
 STEP = 256
-BLOCK_IDS = 1 << 19
+BLOCK_IDS = 1 << 18
 
 
 def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
@@ -102,20 +102,58 @@ class Code:
         return out.T.reshape(-1)[:count]
 
 
-def _id_counts(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(id, n) over all documents, summed in each task first."""
+def _planes(ids: np.ndarray) -> bytes:
+    """The ids' lowest bytes, then their second ones and so on, which compress better than ids on end."""
+    return ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Blocks of ids in the order of doc_id, stored uncoded; a task's last block has its counts of ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = WordEncoder(tokenizer), np.zeros(end_id + 1, np.int64)
+        encoder, total = word_encoder(tokenizer), np.zeros(end_id + 1, np.int64)
+        part, first, size = TaskContext.get().partitionId(), 0, 0
+        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+
+        def block(used: np.ndarray) -> pa.RecordBatch:
+            doc_ids = pa.concat_arrays([d for d, _, _ in held])
+            counts = np.concatenate([c for _, c, _ in held])
+            lists = [pa.ListArray.from_arrays([0, len(a)], a)
+                     for a in (doc_ids, *map(pa.array, (counts, used, total[used])))]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([part]), pa.array([first]), *lists,
+                 pa.array([_planes(np.concatenate([i for _, _, i in held]))], pa.binary())],
+                ["part", "first", "doc_ids", "counts", "used", "uses", "ids"])
+
         for batch in batches:
-            total[end_id] += batch.num_rows
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                ids, _ = encoder.encode([t or "" for t in batch.column(0).slice(at, ROWS_AT_ONCE).to_pylist()])
+                if size >= BLOCK_IDS:
+                    yield block(np.empty(0, np.int64))
+                    first, size, held = first + size, 0, []
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                ids, counts = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
+                ids = np.insert(ids, np.cumsum(counts), end_id)
                 own = np.bincount(ids, minlength=len(total))
                 total = np.pad(total, (0, len(own) - len(total))) + own
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
+                held.append((rows.column(0), counts + 1, ids))
+                size += len(ids)
+        if held:
+            yield block(np.flatnonzero(total))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return stored(docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+                  .mapInArrow(run, f"part bigint, first bigint, doc_ids array<{kind}>, counts array<bigint>, "
+                                   "used array<bigint>, uses array<bigint>, ids binary"), "tokens", codec="zstd")
+
 
-    return docs.select("text").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, n) of all counts that a task reads, one row for each id."""
+    total = np.zeros(0)
+    for batch in batches:
+        used, uses = (c.flatten().to_numpy() for c in batch.columns)
+        own = np.bincount(used, uses, len(total))
+        total = np.pad(total, (0, len(own) - len(total))) + own
+    ids = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids].astype(np.int64))], ["id", "n"])
 
 
 def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, max_bits: int = 16) -> None:
@@ -126,7 +164,9 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, max_b
     through the driver. An existing archive at ``path`` is an error.
     """
     spark = docs.sparkSession
-    counts = _id_counts(docs, tokenizer, end_id).orderBy("id").collect()
+    tokens = _tokenized(docs, tokenizer, end_id)
+    counts = (tokens.select("used", "uses").mapInArrow(_summed, "id bigint, n bigint").groupBy("id")
+              .agg(F.sum("n").alias("n")).orderBy("id").collect())
     ids = np.array([r["id"] for r in counts], np.int64)
     lengths = code_lengths(np.array([r["n"] for r in counts], np.int64), max(max_bits, len(ids).bit_length())) \
         if counts else ids
@@ -135,38 +175,19 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int, max_b
     shared = spark.sparkContext.broadcast((ids, lengths))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, code = WordEncoder(tokenizer), Code(*shared.value)
-        part, first = TaskContext.get().partitionId(), 0
-        held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
-
-        def block() -> pa.RecordBatch:
-            doc_ids = pa.concat_arrays([d for d, _, _ in held])
-            counts = np.concatenate([c for _, c, _ in held])
-            bits, offsets = code.encode(np.concatenate([i for _, _, i in held]))
-            lists = [pa.ListArray.from_arrays([0, len(a)], a) for a in
-                     (doc_ids, pa.array(counts), pa.array(offsets))]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([part]), pa.array([first]), *lists, pa.array([bits], pa.binary())],
-                ["part", "first", "doc_ids", "counts", "offsets", "bits"])
-
-        size = 0
+        code = Code(*shared.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(at, ROWS_AT_ONCE)
-                ids, counts = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
-                ids = np.insert(ids, np.cumsum(counts), end_id)
-                held.append((rows.column(0), counts + 1, ids))
-                size += len(ids)
-                if size >= BLOCK_IDS:
-                    yield block()
-                    first, size, held = first + size, 0, []
-        if held:
-            yield block()
+            for b in range(batch.num_rows):
+                row = batch.slice(b, 1)
+                planes = np.frombuffer(row.column(4)[0].as_buffer(), np.uint8).reshape(4, -1)
+                bits, offsets = code.encode(np.ascontiguousarray(planes.T).view("<u4").reshape(-1))
+                yield pa.RecordBatch.from_arrays(
+                    [*row.columns[:4], pa.ListArray.from_arrays([0, len(offsets)], pa.array(offsets)),
+                     pa.array([bits], pa.binary())], ["part", "first", "doc_ids", "counts", "offsets", "bits"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(run, f"part bigint, first bigint, doc_ids array<{kind}>, counts array<bigint>, "
-                      "offsets array<bigint>, bits binary")
+    blocks = tokens.select("part", "first", "doc_ids", "counts", "ids")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in blocks.schema.fields[:4])
+    (blocks.mapInArrow(run, f"{schema}, offsets array<bigint>, bits binary")
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
 
 

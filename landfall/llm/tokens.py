@@ -6,12 +6,32 @@ other, so a word met before needs no second encoding. Most words of a corpus are
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: White space to Python that such a tokenizer may keep; texts with one are encoded whole.
 _ODD_SPACES = "\x1c\x1d\x1e\x1f\x85"
-MEMO_WORDS = 400_000
+MEMO_WORDS = 900_000
+#: UTF-8 bytes of ASCII letters, digits, white space, full stops, commas and À to ÿ (but × and ÷).
+_COMMON = bytes({*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789., \t\n\r", 0xC3,
+                 *range(0x80, 0xC0)} - {0x97, 0xB7})
+_MARKS = re.compile(r"[^\w\s][.,]")
+
+
+def _simplified(text: str) -> str:
+    """An equivalent text with fewer distinct words: lower case, full stops and commas apart.
+
+    Texts beyond western European letters, with special tokens or with a full stop or comma
+    in a run of marks (which is one unit to the tokenizer) stay as they are.
+    """
+    rare = text.encode("utf-8", "surrogatepass").translate(None, _COMMON)
+    if not rare.isascii() or rare and ("<|" in text or _MARKS.search(text)) \
+            or ".." in text or ",," in text or ".," in text or ",." in text:
+        return text
+    return text.lower().replace(".", " .").replace(",", " ,")
 
 
 class WordEncoder(dict):
@@ -35,16 +55,9 @@ class WordEncoder(dict):
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> int:
-        low = word.lower()
-        if low.isalpha() and max(low) < "Ā" and len(low) < 100:
-            if low != word:
-                at = self[low]
-                self[word] = at
-                return at
-            plain = low if low.isascii() else self._bytes.pre_tokenize_str(low)[0][0]
+        if word.isalpha() and max(word) < "Ā" and word.islower() and len(word) < 100:
+            plain = word if word.isascii() else self._bytes.pre_tokenize_str(word)[0][0]
             ids = [t.id for t in self._model.tokenize(plain)]
-        elif word[-1] in ".," and low[:-1].isalpha() and max(low) < "Ā":
-            ids = [*self._of(low[:-1]), *self._of(word[-1])] if len(word) > 1 else self._direct(word)
         else:
             ids = self._direct(word)
         at, end = len(self), self._used + len(ids)
@@ -58,10 +71,6 @@ class WordEncoder(dict):
         self[word] = at
         return at
 
-    def _of(self, word: str) -> list[int]:
-        at = self[word]
-        return self._ids[self._first[at]:self._first[at] + self._size[at]].tolist()
-
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts on end, number of ids of each)."""
         if len(self) > MEMO_WORDS:
@@ -73,7 +82,7 @@ class WordEncoder(dict):
             if any(c in text for c in _ODD_SPACES):
                 whole[i] = np.array(self._direct(text), np.uint32)
             else:
-                words += text.split()
+                words += _simplified(text).split()
             ends.append(len(words))
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         sizes = self._size[at]
@@ -88,3 +97,9 @@ class WordEncoder(dict):
                 counts[i] = len(own)
             ids = np.concatenate(parts)
         return ids, counts
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process; later tasks profit from the words it knows."""
+    return WordEncoder(tokenizer_json)
