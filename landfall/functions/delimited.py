@@ -12,8 +12,10 @@ line on its own. Its rules, which these expressions reproduce:
 * A quote that is never closed runs to the end of the line.
 * An empty field, quoted or not, is null. All other text is kept exactly.
 
-Everything is a regular expression or a higher-order function evaluated on the JVM, so a
-line is tokenised inside whole-stage code generation with no Python in the data path.
+* A line without a character above U+0020 is skipped.
+
+Everything is a regular expression or a higher-order function evaluated on the JVM, with no
+Python in the data path. Lines without a double quote, nearly all of them, are simply split.
 """
 
 from __future__ import annotations
@@ -37,7 +39,12 @@ def _sep_class(sep: str) -> str:
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return (files with CRLF endings keep it in each line)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def has_text(line: Column) -> Column:
+    """Whether the reader takes a line at all: it has a character above U+0020."""
+    return line.rlike(r"[^\x00-\x20]")
 
 
 def raw_tokens(line: Column, sep: str) -> Column:
@@ -48,10 +55,11 @@ def raw_tokens(line: Column, sep: str) -> Column:
     """
     s = _sep_class(sep)
     token = (rf'("{_QUOTED_BODY}"[^{s}]*+'   # closed quote, then any text up to the separator
-             rf'|"{_QUOTED_BODY}\\?$'        # quote never closed: runs to the end of the line
+             rf'|"{_QUOTED_BODY}\\?\z'       # quote never closed: runs to the end of the line
              rf'|[^{s}]*+)')                 # unquoted
     pattern = rf"\G{s}{token}"
-    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
+    return F.when(~line.contains('"'), F.split(line, s, -1)).otherwise(
+        F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1))
 
 
 def _unescape(text: Column) -> Column:
@@ -60,12 +68,12 @@ def _unescape(text: Column) -> Column:
 
 def token_value(tok: Column) -> Column:
     """The value the reader gives one raw field; null for an empty or quoted-empty field."""
-    closed = rf'^"({_QUOTED_BODY})"(.*)$'
+    closed = rf'(?s)^"({_QUOTED_BODY})"(.*)\z'
     inner = F.regexp_extract(tok, closed, 1)
     rest = F.regexp_extract(tok, closed, 2)
-    closed_value = F.when(rest.rlike(r"^[\x00-\x20]*$"), _unescape(inner)).otherwise(
+    closed_value = F.when(rest.rlike(r"^[\x00-\x20]*\z"), _unescape(inner)).otherwise(
         F.concat(F.lit('"'), _unescape(inner), F.lit('"'), rest))
-    open_value = _unescape(F.regexp_extract(tok, rf'^"({_QUOTED_BODY})\\?$', 1))
+    open_value = _unescape(F.regexp_extract(tok, rf'^"({_QUOTED_BODY})\\?\z', 1))
     value = (F.when(~tok.startswith('"'), tok)
              .when(tok.rlike(rf'^"{_QUOTED_BODY}"'), closed_value)
              .otherwise(open_value))
@@ -79,7 +87,8 @@ def token_values(tokens: Column) -> Column:
 
 def fit_to_header(values: Column, header_size: Column) -> Column:
     """Pad with nulls or cut to the header's width, as the reader does."""
-    return F.transform(F.sequence(F.lit(0), header_size - 1), lambda i: F.get(values, i))
+    # the fields are named once, outside any lambda, so the optimizer never repeats their tokenising
+    return F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), header_size)), F.lit(1), header_size)
 
 
 def safe_column_names(names: Column) -> Column:
@@ -107,5 +116,5 @@ def quote_count(line: Column) -> Column:
 
 def written_value(value: Column) -> Column:
     """What a value reads back as after Spark's CSV writer: trimmed, and null once empty."""
-    trimmed = F.regexp_replace(value, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    trimmed = F.regexp_replace(value, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
     return F.when(trimmed != "", trimmed)

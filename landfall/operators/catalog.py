@@ -8,7 +8,7 @@ aggregation over the cells of the written tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.delimited import written_value
@@ -112,6 +112,13 @@ def schema_changes(old_columns: DataFrame, new_columns: DataFrame) -> DataFrame:
             .where(F.col("change").isNotNull()))
 
 
+def replaced_columns(old_columns: DataFrame, new_columns: DataFrame) -> DataFrame:
+    """The catalogued columns after a crawl: those found, and the old ones of tables not crawled."""
+    names = ["table_name", "ordinal", "column_name", "data_type"]
+    rest = old_columns.join(new_columns.select("table_name").distinct(), "table_name", "left_anti")
+    return rest.select(*names).unionByName(new_columns.select(*names))
+
+
 def deprecate_missing(catalog_tables: DataFrame, directories: DataFrame) -> DataFrame:
     """Mark tables whose directory is gone; a table whose data returns is live again."""
     dirs = directories.select("table_name").distinct().withColumn("_has", F.lit(True))
@@ -143,3 +150,24 @@ def publish_state(catalog_tables: DataFrame, directories: DataFrame, published_a
               .select("table_name", F.lit(True).alias("_t")))
     return (state.join(target, "table_name", "left")
             .withColumn("view_target", F.coalesce("_t", F.lit(False))).drop("_t"))
+
+
+def view_target_health(publishes: DataFrame, publish_tables: DataFrame) -> DataFrame:
+    """After each publish, the table the view points at and whether it is listed, live and unchanged.
+
+    ``publishes`` has one row per publish, few enough for one ordered pass.
+    """
+    order = [F.col("published_at"), F.col("publish_id")]
+    target = F.last("view_table", ignorenulls=True).over(
+        Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_table = Window.partitionBy("table_name").orderBy(*order)
+    tables = (publish_tables.join(publishes.select("publish_id", "published_at"), "publish_id")
+              .withColumn("_changed", (F.row_number().over(by_table) > 1)
+                          & ~F.col("columns").eqNullSafe(F.lag("columns").over(by_table)))
+              .select("publish_id", F.col("table_name").alias("view_table"), "deprecated",
+                      (F.col("row_count") == 0).alias("empty"), F.col("_changed").alias("schema_changed"),
+                      F.lit(True).alias("_listed")))
+    return (publishes.select("publish_id", "published_at", target.alias("view_table"))
+            .join(tables, ["publish_id", "view_table"], "left")
+            .select("publish_id", "published_at", "view_table", F.coalesce("_listed", F.lit(False)).alias("listed"),
+                    "deprecated", "empty", "schema_changed"))

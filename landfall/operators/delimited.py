@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.delimited import (
-    COMMA, TAB, fit_to_header, has_null, quote_count, raw_tokens, safe_column_names,
+    COMMA, TAB, fit_to_header, has_null, has_text, quote_count, raw_tokens, safe_column_names,
     strip_cr, token_values,
 )
 from landfall.functions.keys import file_extension, folder
-from landfall.sources.tables import spread
 
 # key suffixes the default readers take, and their separators
 CSV_SUFFIXES = (".csv", ".CSV", ".txt")
@@ -53,7 +52,7 @@ def delimited_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFra
         out = lines.withColumn("sep", dialect_by_suffix(F.col("object_key"))).where(F.col("sep").isNotNull())
     else:
         out = lines.join(files.select("version_id", "sep"), "version_id")
-    return spread(out, lines).withColumn("l", strip_cr(F.col("line")))
+    return out.withColumn("l", strip_cr(F.col("line")))
 
 
 def headers(dlines: DataFrame) -> DataFrame:
@@ -62,14 +61,11 @@ def headers(dlines: DataFrame) -> DataFrame:
     Columns: version_id, bucket, object_key, sep, header_line_no, header, raw_names,
     columns, header_fields.
     """
-    first = (dlines.where(F.col("l") != "")
-             .groupBy("version_id")
-             .agg(F.min(F.struct("line_no", "l", "bucket", "object_key", "sep")).alias("h")))
-    raw = token_values(tokens_for(F.col("h.l"), F.col("h.sep")))
-    return (first.select("version_id", F.col("h.bucket").alias("bucket"),
-                         F.col("h.object_key").alias("object_key"), F.col("h.sep").alias("sep"),
-                         F.col("h.line_no").alias("header_line_no"), F.col("h.l").alias("header"),
-                         raw.alias("raw_names"))
+    # only numbers are aggregated, so no line is sorted or moved but the headers themselves
+    first = dlines.where(has_text(F.col("l"))).groupBy("version_id").agg(F.min("line_no").alias("line_no"))
+    return (dlines.join(first, ["version_id", "line_no"])
+            .select("version_id", "bucket", "object_key", "sep", F.col("line_no").alias("header_line_no"),
+                    F.col("l").alias("header"), token_values(tokens_for(F.col("l"), F.col("sep"))).alias("raw_names"))
             .withColumn("columns", safe_column_names(F.col("raw_names")))
             .withColumn("header_fields", F.size("columns")))
 
@@ -90,7 +86,7 @@ def records(dlines: DataFrame, hdrs: DataFrame) -> DataFrame:
     line), fields (fitted to the header), raw_fields, header_fields, columns.
     """
     h = hdrs.select("version_id", "header_line_no", "header_fields", "columns")
-    recs = (dlines.where(F.col("l") != "")
+    recs = (dlines.where(has_text(F.col("l")))
             .join(h, "version_id")
             .where(F.col("line_no") > F.col("header_line_no")))
     vals = token_values(tokens_for(F.col("l"), F.col("sep")))
@@ -115,13 +111,18 @@ def scan_result(recs: DataFrame, sep: str) -> DataFrame:
 
 
 def drop_null_records(recs: DataFrame) -> DataFrame:
-    """The cleaning step: keep a record only when none of its fields is null; repeats are kept."""
-    return recs.where(~has_null(F.col("fields")))
+    """The cleaning step: keep a record only when none of its fields is null; repeats are kept.
+
+    A plain filter would be pushed below the tokenising and repeat it; unpacking an array of
+    the fields, empty if one is null, tokenises each line once.
+    """
+    kept = F.explode(F.filter(F.array("fields"), lambda f: ~has_null(f)))
+    return recs.withColumn("_kept", kept).withColumn("fields", F.col("_kept")).drop("_kept")
 
 
 def readable_versions(lines: DataFrame) -> DataFrame:
     """Versions with at least one non-empty line: the files a cleaning job can read."""
-    return (lines.where(strip_cr(F.col("line")) != "")
+    return (lines.where(has_text(F.col("line")))
             .select("version_id").distinct())
 
 
@@ -260,3 +261,49 @@ def version_line_diff(lines: DataFrame, objects: DataFrame) -> DataFrame:
                     F.coalesce("lines_added", F.lit(0)).cast("bigint").alias("lines_added"),
                     F.coalesce("lines_removed", F.lit(0)).cast("bigint").alias("lines_removed"),
                     F.coalesce("unchanged", F.lit(0)).cast("bigint").alias("unchanged")))
+
+
+def distinct_records(recs: DataFrame, objects: DataFrame) -> DataFrame:
+    """One copy of every record, however many files hold it, in whatever order its columns stand.
+
+    ``recs`` has extension, version_id, line_no, columns and fields. The copy kept is that of
+    the file stored first; copies are counted per file before they meet.
+    """
+    stored = objects.select("version_id", "last_modified")
+    cells = F.array_sort(F.arrays_zip("columns", "fields"))
+    place = F.struct(F.col("last_modified").isNull().alias("unlisted"), "last_modified", "version_id", "line_no",
+                     "columns", "fields")
+    per_file = (recs.join(stored, "version_id", "left").withColumn("_cells", cells)
+                .groupBy("extension", "_cells", "version_id").agg(F.count("*").alias("n"), F.min(place).alias("p")))
+    return (per_file.groupBy("extension", "_cells")
+            .agg(F.min("p").alias("p"), F.sum("n").alias("copies"), F.count("*").alias("files"))
+            .select("extension", F.col("p.version_id").alias("first_version_id"),
+                    F.col("p.line_no").alias("first_line_no"), "p.columns", "p.fields", "copies", "files"))
+
+
+def extract_row_history(recs: DataFrame, hdrs: DataFrame, objects: DataFrame) -> DataFrame:
+    """What each row of a repeatedly uploaded extract said, from when until when.
+
+    A row is known by its first field. One result row per run of consecutive versions in which
+    a row stays the same; a row that disappears and returns starts a new run.
+    """
+    key = Window.partitionBy("bucket", "object_key")
+    by_time = key.orderBy("last_modified", "version_id")
+    versions = (objects.select("version_id", "bucket", "object_key", "last_modified")
+                .join(hdrs.select("version_id"), "version_id", "left_semi")
+                .withColumn("_n", F.count("*").over(key)).where("_n > 1")
+                .select("version_id", "bucket", "object_key", "last_modified", F.row_number().over(by_time).alias("_no"),
+                        F.lead("last_modified").over(by_time).alias("_next")))
+    rows = (recs.select("version_id", "line_no", "columns", "fields").where(F.col("fields")[0].isNotNull())
+            .groupBy("version_id", F.col("fields")[0].alias("row_id"))
+            .agg(F.max_by(F.struct("columns", "fields"), "line_no").alias("r"))
+            .join(versions, "version_id"))
+    w = Window.partitionBy("bucket", "object_key", "row_id").orderBy("_no")
+    same = (F.lag("_no").over(w) == F.col("_no") - 1) & F.lag("r").over(w).eqNullSafe(F.col("r"))
+    return (rows.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(w))
+            .groupBy("bucket", "object_key", "row_id", "_run")
+            .agg(F.min(F.struct("_no", "version_id", "last_modified")).alias("a"),
+                 F.max(F.struct("_no", "_next")).alias("z"), F.first("r").alias("r"))
+            .select("bucket", "object_key", "row_id", F.col("a.version_id").alias("from_version_id"),
+                    F.col("a.last_modified").alias("valid_from"), F.col("z._next").alias("valid_to"),
+                    "r.columns", "r.fields"))

@@ -172,7 +172,3 @@ def job_failure_rate_rolling(daily: DataFrame, days: int = 7) -> DataFrame:
                          F.sum("events").over(w).alias("window_events"),
                          F.sum("failures").over(w).alias("window_failures"))
             .withColumn("failure_rate", F.col("window_failures") / F.col("window_events")))
-
-
-def outcome_counts(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("job_name", "outcome").agg(F.count_distinct("event_id").alias("events"))

@@ -83,14 +83,14 @@ def size_histogram_by_type(objects: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("objects"), F.sum("size_bytes").alias("bytes")))
 
 
-def approx_distinct_keys_daily(objects: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per bucket and UTC day; exact row counts.
+def approx_distinct_keys_daily(objects: DataFrame, register_bits: int = 14) -> DataFrame:
+    """Sketched number of distinct keys per bucket and UTC day; exact row counts.
 
-    At rsd 0.01 the sketch keeps 2^14 registers per group and, by the HLL++ sparse
-    representation, is exact for small groups.
+    The sketch lists the values' hashes while they are few, so groups of up to some hundred
+    keys are counted exactly; beyond that the usual error at 2^14 registers is under 1%.
     """
     return (objects.groupBy("bucket", utc_date(F.col("last_modified")).alias("day"))
-            .agg(F.approx_count_distinct("object_key", rsd).cast("double").alias("distinct_keys"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("object_key", register_bits)).cast("double").alias("distinct_keys"),
                  F.count(F.lit(1)).alias("versions")))
 
 
@@ -121,18 +121,6 @@ def hourly_arrivals_by_bucket(arrivals: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes")))
 
 
-def windowed_arrivals(arrivals: DataFrame, minutes: int = 10) -> DataFrame:
-    """Tumbling UTC-epoch-aligned windows over received_at, per bucket."""
-    start = floor_to(F.col("received_at"), minutes * 60 * 1_000_000)
-    return (arrivals.where(F.col("bucket").isNotNull())
-            .groupBy(start.alias("window_start"), "bucket")
-            .agg(F.count(F.lit(1)).alias("arrivals"),
-                 F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes"))
-            .select("window_start",
-                    (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end"),
-                    "bucket", "arrivals", "bytes"))
-
-
 def approx_delay_quantiles(arrivals: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 announcement delay per extension (Greenwald-Khanna sketch).
 
@@ -147,24 +135,36 @@ def approx_delay_quantiles(arrivals: DataFrame, accuracy: int = 10_000) -> DataF
                     F.col("q")[2].alias("p99")))
 
 
-def upload_bursts(arrivals: DataFrame, gap_seconds: int = 60) -> DataFrame:
+def upload_bursts(arrivals: DataFrame, gap_seconds: int = 60, slice_seconds: int = 3600) -> DataFrame:
     """Maximal runs of same-extension records, each within ``gap_seconds`` of the previous.
 
-    A run starts wherever the gap to the previous record exceeds the limit; a running sum of
-    those starts numbers the runs. The window is partitioned by extension and sorted by
-    time; an extension's records are only timestamps and sizes, so the sort spills rather
-    than failing when one extension dominates.
+    Records are ordered within time slices, so an extension that has nearly all of them is
+    spread over many tasks. One row per slice then tells when the slice before it ended and
+    how many runs began earlier, which joins runs that cross an edge.
     """
     d = (arrivals.where(F.col("object_key").isNotNull() & F.col("event_time").isNotNull())
-         .withColumn("extension", file_extension(F.col("object_key"))))
-    w = Window.partitionBy("extension").orderBy("event_time", "message_id", "pos")
-    gap = seconds_between(F.col("event_time"), F.lag("event_time").over(w))
-    starts = d.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    runs = starts.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (runs.groupBy("extension", "_run")
+         .select(file_extension(F.col("object_key")).alias("extension"), "event_time", "bucket", "size_bytes",
+                 F.floor(F.unix_seconds("event_time") / slice_seconds).alias("_slice")))
+    by_slice = Window.partitionBy("extension").orderBy("_slice")
+    last = (d.groupBy("extension", "_slice").agg(F.max("event_time").alias("_end"))
+            .withColumn("_before", F.lag("_end").over(by_slice)).drop("_end"))
+    w = Window.partitionBy("extension", "_slice").orderBy("event_time")
+    gap = seconds_between(F.col("event_time"), F.coalesce(F.lag("event_time").over(w), F.col("_before")))
+    starts = (d.join(last, ["extension", "_slice"])
+              .withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+              .withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    part = (starts.groupBy("extension", "_slice", "_run")
             .agg(F.min("event_time").alias("burst_start"), F.max("event_time").alias("burst_end"),
                  F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"),
-                 F.count_distinct("bucket").alias("buckets"))
+                 F.collect_set("bucket").alias("_buckets")))
+    earlier = (starts.groupBy("extension", "_slice").agg(F.sum("_new").alias("_n"))
+               .withColumn("_runs", F.coalesce(F.sum("_n").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
+                                               F.lit(0))).drop("_n"))
+    return (part.join(earlier, ["extension", "_slice"])
+            .groupBy("extension", (F.col("_runs") + F.col("_run")).alias("_run"))
+            .agg(F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"),
+                 F.sum("files").alias("files"), F.sum("bytes").alias("bytes"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("_buckets")))).cast("bigint").alias("buckets"))
             .where(F.col("files") >= 2)
             .select("extension", "burst_start", "burst_end", "files", "bytes", "buckets"))
 

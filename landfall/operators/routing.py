@@ -207,14 +207,18 @@ def arrivals_with_keys(messages: DataFrame, deduplicated: bool = False) -> DataF
 
 
 def route_arrivals(messages: DataFrame, rules: DataFrame, *, keep_bounds: bool = False,
-                   keep_record: bool = False, deduplicated: bool = False) -> DataFrame:
+                   keep_record: bool = False, deduplicated: bool = False, first_only: bool = False) -> DataFrame:
     """Decide every announced file: routed, no_rule, invalid_rule, out_of_bounds, missing_field,
     or a body-level malformed_json / no_records row.
 
+    ``first_only`` reads only the first record of each message.
+
     The rule check comes before the size check. ``keep_bounds`` adds the rule's bounds and
     ``keep_record`` the remaining record fields (version id, event time...).
     """
     arrivals = arrivals_with_keys(messages, deduplicated)
+    if first_only:
+        arrivals = arrivals.where("pos is null or pos = 0")
     r = broadcast_dimension(rules.select(*RULE_COLUMNS).withColumn("_rule", F.lit(True)))
     joined = arrivals.join(r, arrivals["extension"] == r["file_type"], "left")
     routed = joined.withColumn("decision", _decision(F.col("_rule").isNotNull()))
@@ -243,8 +247,12 @@ def route_objects(objects: DataFrame, rules: DataFrame) -> DataFrame:
                     "size_mb", _decision(F.col("_rule").isNotNull()).alias("decision"))
 
 
-def route_with_rule_history(messages: DataFrame, rules: DataFrame, changes: DataFrame) -> DataFrame:
-    """Route each arrival with the rule in force when its message was first received."""
+def route_with_rule_history(messages: DataFrame, rules: DataFrame, changes: DataFrame, *,
+                            keep_record: bool = False) -> DataFrame:
+    """Route each arrival with the rule in force when its message was first received.
+
+    ``keep_record`` adds version_id and has_rule, whether any rule was in force.
+    """
     arrivals = arrivals_with_keys(messages)
     versions = broadcast_dimension(rule_versions(rules, changes))
     t = arrivals["received_at"]
@@ -259,16 +267,21 @@ def route_with_rule_history(messages: DataFrame, rules: DataFrame, changes: Data
         F.when(in_force, F.col("rule_change_id")).alias("rule_change_id"),
         F.when(in_force, F.col("min_size_mb")).alias("min_size_mb"),
         F.when(in_force, F.col("max_size_mb")).alias("max_size_mb"),
-        "status", "bucket", "size_bytes", in_force.alias("_in_force"))
+        "status", "bucket", "size_bytes", "version_id", in_force.alias("has_rule"))
     return decided.select(
         "message_id", "pos", "received_at", "object_key", "extension", "size_mb", "job_name",
-        "rule_change_id", _decision(F.col("_in_force")).alias("decision"))
+        "rule_change_id", _decision(F.col("has_rule")).alias("decision"),
+        *(["version_id", "has_rule"] if keep_record else []))
 
 
 def rule_change_impact(history: DataFrame) -> DataFrame:
-    """Arrivals routed or rejected by each rule version that was in force."""
+    """Arrivals for which each rule version was in force, by decision.
+
+    ``history`` is :func:`route_with_rule_history` with ``keep_record``. An arrival that lacks
+    a field counts among the arrivals of its rule, though none of the decisions is its.
+    """
     d = F.col("decision")
-    return (history.where(d.isin(ROUTED, OUT_OF_BOUNDS, INVALID_RULE))
+    return (history.where("has_rule")
             .groupBy("extension", "rule_change_id")
             .agg(F.count(F.lit(1)).alias("arrivals"),
                  F.count(F.when(d == ROUTED, 1)).alias("routed"),
@@ -335,3 +348,69 @@ def last_write_wins(routed: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("files"))
             .select("extension", "w.message_id", "w.pos", "w.bucket", "w.object_key",
                     "w.received_at", "files"))
+
+
+def skipped_record_backfill(routed: DataFrame) -> DataFrame:
+    """Job requests for files that a router reading only first records would never start.
+
+    ``routed`` has the record columns. One row per version routed from later records alone,
+    described by its earliest arrival.
+    """
+    first = F.min(F.struct("received_at", "message_id", "pos", "job_name", "bucket", "object_key", "size_mb",
+                           "extension"))
+    return (routed.where((F.col("decision") == ROUTED) & F.col("version_id").isNotNull())
+            .groupBy("version_id").agg(F.min("pos").alias("_least"), first.alias("a")).where("_least > 0")
+            .select("version_id", "a.message_id", "a.pos", "a.job_name",
+                    input_path(F.col("a.bucket"), F.col("a.object_key")).alias("input_path"),
+                    output_path(F.col("a.extension")).alias("output_path"),
+                    F.col("a.size_mb").alias("file_size"), F.col("a.extension").alias("file_extension")))
+
+
+def rule_overlap_by_case(routed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rules whose file types differ only in case, with the arrivals each one takes."""
+    alike = rules.groupBy(F.lower("file_type").alias("folded_type")).agg(F.count_distinct("file_type").alias("n"))
+    overlapping = (rules.withColumn("folded_type", F.lower("file_type"))
+                   .join(alike.where("n > 1").drop("n"), "folded_type")
+                   .select("file_type", "folded_type", "job_name", "min_size_mb", "max_size_mb"))
+    arrivals = routed.where(F.col("decision") != MISSING_FIELD).select("extension", "size_mb", "size_bytes")
+    fits = (F.col("min_size_mb") <= F.col("size_mb")) & (F.col("size_mb") <= F.col("max_size_mb"))
+    return (overlapping.join(arrivals, F.col("file_type") == F.col("extension"), "left")
+            .groupBy("file_type", "folded_type", "job_name")
+            .agg(F.count("extension").alias("arrivals"), F.count_if(fits).alias("routed"),
+                 F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes")))
+
+
+def unruled_extension_volume(objects: DataFrame, rules: DataFrame, changes: DataFrame) -> DataFrame:
+    """Files and bytes per extension, bucket and day that no rule covered when they were stored."""
+    versions = broadcast_dimension(rule_versions(rules, changes).where("has_rule")
+                                   .select("file_type", "valid_from", "valid_to"))
+    now = rules_upsert(rules, changes).select(F.col("file_type").alias("extension"), F.lit(True).alias("_now"))
+    files = objects.select("bucket", "size_bytes", "last_modified", file_extension(F.col("object_key")).alias("extension"))
+    t = F.col("last_modified")
+    in_force = ((F.col("extension") == F.col("file_type")) & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
+                & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
+    return (files.join(versions, in_force, "left_anti")
+            .groupBy("extension", "bucket", utc_date(t).alias("day"))
+            .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+            .join(now, "extension", "left")
+            .select("extension", "bucket", "day", "files", "bytes",
+                    F.coalesce("_now", F.lit(False)).alias("covered_now")))
+
+
+def output_partition_audit(routed: DataFrame, objects: DataFrame, output_files: DataFrame,
+                           jobs: tuple[str, ...] = ("clean_csv", "clean_tsv")) -> DataFrame:
+    """Output partitions whose file was deleted or is no longer routed to their directory.
+
+    ``routed`` is routed by today's rules, with the record columns.
+    """
+    partitions = (output_files.where("version_id is not null").groupBy("output_dir", "version_id")
+                  .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"),
+                       F.max("written_at").alias("last_written")))
+    routes = (routed.where((F.col("decision") == ROUTED) & F.col("job_name").isin(*jobs))
+              .groupBy("version_id").agg(F.collect_set("extension").alias("_dirs")))
+    stored = objects.select("version_id", F.lit(True).alias("_stored"))
+    reason = (F.when(F.col("_stored").isNull(), "deleted").when(F.col("_dirs").isNull(), "not_routed")
+              .when(~F.array_contains("_dirs", F.col("output_dir")), "moved"))
+    return (partitions.join(stored, "version_id", "left").join(routes, "version_id", "left")
+            .select("output_dir", "version_id", reason.alias("reason"), "files", "size_bytes", "last_written")
+            .where("reason is not null"))

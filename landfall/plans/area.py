@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.operators import delimited as dl
 from landfall.operators.notifications import unnest_notifications
-from landfall.operators.routing import route_arrivals
+from landfall.operators.routing import route_arrivals, rules_upsert
 from landfall.plans import cleaning
 from landfall.sources.tables import read_table
 
@@ -47,6 +46,11 @@ class LandingArea:
     def rule_changes(self) -> DataFrame:
         return self.table("rule_changes")
 
+    @cached_property
+    def current_rules(self) -> DataFrame:
+        """The rule table with all later writes applied."""
+        return rules_upsert(self.rules, self.rule_changes)
+
     @property
     def catalog_tables(self) -> DataFrame:
         return self.table("catalog_tables")
@@ -66,6 +70,11 @@ class LandingArea:
         """route_arrivals with rule bounds and the remaining record fields kept."""
         return route_arrivals(self.messages, self.rules, keep_bounds=True, keep_record=True)
 
+    @cached_property
+    def routed_now(self) -> DataFrame:
+        """As ``routed``, by the current rules."""
+        return route_arrivals(self.messages, self.current_rules, keep_bounds=True, keep_record=True)
+
     @cached_property
     def scanned(self) -> tuple[DataFrame, DataFrame]:
         """(headers, records) of every captured delimited file, dialect by key suffix."""
@@ -89,6 +98,3 @@ class LandingArea:
     def scratch(self, name: str) -> str:
         from landfall.session import scratch_path
         return scratch_path(self.spark, name)
-
-    def lit_null(self, type_: str):
-        return F.lit(None).cast(type_)

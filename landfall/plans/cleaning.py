@@ -9,7 +9,8 @@ event; the other files of the batch are still written.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,29 @@ from landfall.sources.delimited_files import file_lines, read_partitioned, write
 JOB_SEPARATORS = {"clean_csv": COMMA, "clean_tsv": TAB}
 
 
+@dataclass(frozen=True)
+class Job:
+    """What a rule's job does with its files: the separator they have and a change to their records.
+
+    With a separator, ``change`` gets the records as read (version_id, line_no, columns,
+    fields); without one, the captured lines (version_id, line_no, line). What it returns is
+    written, so it decides which records stay and what they say.
+    """
+
+    sep: str | None
+    change: Callable[[DataFrame], DataFrame]
+
+
+def json_objects(lines: DataFrame) -> DataFrame:
+    """Keep the lines that are one JSON object."""
+    text = F.trim("line")
+    return lines.where(text.startswith("{") & F.try_parse_json(text).isNotNull())
+
+
+JOBS = {"clean_csv": Job(COMMA, dl.drop_null_records), "clean_tsv": Job(TAB, dl.drop_null_records),
+        "load_json": Job(None, json_objects)}
+
+
 class CleaningError(RuntimeError):
     """A file could not be cleaned."""
 
@@ -59,13 +83,6 @@ def job_result(kept: DataFrame) -> DataFrame:
     return kept.select("version_id", "object_key", F.col("line_no").cast("int").alias("line_no"), "fields")
 
 
-def clean_job(lines: DataFrame, routed: DataFrame, job_name: str) -> DataFrame:
-    """Kept records of every file routed to one cleaning job."""
-    files = cleaning_files(routed).where(F.col("job_name") == job_name)
-    _, kept = clean_records(lines, files)
-    return job_result(kept)
-
-
 def isolation(files: DataFrame, hdrs: DataFrame, kept: DataFrame) -> DataFrame:
     """Per routed file: 'failed' when it has no header, else 'succeeded' and its kept count.
 
@@ -91,16 +108,17 @@ def run_events(isolation: DataFrame, when: datetime | None = None) -> DataFrame:
     """One job state event per file run, in the shape of the job event stream."""
     when = when or datetime.now(timezone.utc)
     ok = F.col("status") == "succeeded"
+    # ids follow from the run, so a repeated run reports the same events again, not new ones
+    run = F.sha2(F.concat_ws("/", "job_name", "version_id", F.lit(when.isoformat())), 256)
     detail = F.struct(
         F.col("job_name").alias("jobName"),
-        F.concat(F.lit("jr_"), F.sha2(F.concat_ws("/", "job_name", "version_id", F.lit(when.isoformat())), 256)
-                 .substr(1, 32)).alias("jobRunId"),
+        F.concat(F.lit("jr_"), run.substr(1, 32)).alias("jobRunId"),
         F.when(ok, F.lit("SUCCEEDED")).otherwise(F.lit("FAILED")).alias("state"),
         F.when(ok, F.lit("INFO")).otherwise(F.lit("ERROR")).alias("severity"),
         F.when(ok, F.lit("Job run succeeded"))
         .otherwise(F.concat(F.lit("cannot read "), F.col("version_id"))).alias("message"))
     return isolation.select(
-        F.expr("uuid()").alias("event_id"), F.lit(when).cast("timestamp").alias("event_time"),
+        F.concat(F.lit("ev_"), run.substr(33, 32)).alias("event_id"), F.lit(when).cast("timestamp").alias("event_time"),
         F.lit("etl.jobs").alias("source"), F.lit("Job State Change").alias("detail_type"),
         detail.alias("detail"), "version_id")
 
@@ -176,54 +194,56 @@ def roundtrip(spark: SparkSession, lines: DataFrame, files: DataFrame, output_ro
     return back.select(F.col("file_id").alias("version_id"), "columns", "fields")
 
 
-def roundtrip_in_memory(kept: DataFrame) -> DataFrame:
-    """What cleaned records read back as after writing, without touching storage."""
-    return kept.select("version_id", F.transform("fields", written_value).alias("fields"))
+def clean_until_stable(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """How many passes of cleaning, writing and re-reading each file takes until none drops a record.
 
-
-def clean_until_stable(lines: DataFrame, files: DataFrame, max_passes: int = 64) -> DataFrame:
-    """Clean, write and re-read each file until a pass drops nothing.
-
-    A pass keeps records without nulls and re-reads them trimmed, where trimmed-empty
-    values are null. Each pass is one filter over all files at once; the loop ends when
-    no file dropped a record, which happens after at most two passes in practice because
-    trimming is idempotent.
+    Writing trims every value, so a value of white space reads back as null and the second
+    pass drops its record. Trimming twice changes nothing, so no later pass can drop more:
+    both passes' records are counted in one read.
     """
     _, recs = dl.scan(lines, files.select("version_id", "sep"))
-    cur = recs.select("version_id", "fields")
-    rows_read = cur.groupBy("version_id").agg(F.count(F.lit(1)).alias("rows_read"))
-    stats = files.select("version_id").join(rows_read, "version_id", "left")
-    readable = dl.readable_versions(lines)
-    stats = stats.join(readable, "version_id")
-    passes = []
-    for n in range(1, max_passes + 1):
-        kept = cur.where(~dl.has_null(F.col("fields")))
-        counts = kept.groupBy("version_id").agg(F.count(F.lit(1)).alias(f"k{n}"))
-        passes.append(counts)
-        nxt = kept.select("version_id", F.transform("fields", written_value).alias("fields"))
-        dropped_any = nxt.where(dl.has_null(F.col("fields"))).limit(1).count() > 0
-        cur = nxt
-        if not dropped_any:
-            break
-    result = stats
-    for c in passes:
-        result = result.join(c, "version_id", "left")
-    z = F.lit(0).cast("bigint")
-    kcols = [F.coalesce(F.col(f"k{i}"), z) for i in range(1, len(passes) + 1)]
-    # passes per file: 1 + the number of passes whose output still held a null record
-    prev_in = [F.coalesce(F.col("rows_read"), z)] + kcols[:-1]
-    changed = [F.when(p != k, 1).otherwise(0) for p, k in zip(prev_in, kcols)]
-    # pass i ran for a file if every earlier pass dropped something for it
-    ran = F.lit(1)
-    total = F.lit(0)
-    for ch in changed:
-        total = total + ran
-        ran = ran * ch
-    total = total + ran  # the closing pass that drops nothing
-    return result.select("version_id", total.cast("int").alias("passes"),
-                         F.coalesce(F.col("rows_read"), z).alias("rows_read"),
-                         kcols[0].alias("rows_first"), kcols[-1].alias("rows_final"))
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex
+    counts = (recs.select("version_id", (~dl.has_null(F.col("fields"))).alias("first"),
+                          (~F.exists("fields", lambda v: written_value(v).isNull())).alias("final"))
+              .groupBy("version_id").agg(F.count("*").alias("rows_read"), F.count_if("first").alias("rows_first"),
+                                         F.count_if("final").alias("rows_final")))
+    of = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("rows_read", "rows_first", "rows_final")}
+    passes = 1 + (of["rows_first"] < of["rows_read"]).cast("int") + (of["rows_final"] < of["rows_first"]).cast("int")
+    return (files.select("version_id").join(dl.readable_versions(lines), "version_id")
+            .join(counts, "version_id", "left")
+            .select("version_id", passes.alias("passes"), *(c.alias(n) for n, c in of.items())))
+
+
+def run_named_jobs(lines: DataFrame, routed: DataFrame, output_root: str,
+                   jobs: dict[str, Job] | None = None) -> DataFrame:
+    """Run the job that each routed file's rule names; version_id, job_name, status and records.
+
+    Every registered job reads all its files in one pass and writes its records as a table
+    under ``output_root/<job>``, partitioned by extension and file. A job name that is not
+    registered gives 'unknown_job', a file without text 'failed'; neither stops the others.
+    """
+    jobs = JOBS if jobs is None else jobs
+    runs = (routed.where((F.col("decision") == ROUTED) & F.col("version_id").isNotNull())
+            .groupBy("version_id", "job_name").agg(F.min("extension").alias("extension")))
+    runs = stage(runs, f"{output_root}/runs")
+    counts = runs.select("version_id", "job_name", F.lit(0).cast("bigint").alias("records")).limit(0)
+    for name, job in jobs.items():
+        files = runs.where(F.col("job_name") == name).select("version_id", "extension")
+        if job.sep is None:
+            source = (lines.join(files.select("version_id"), "version_id")
+                      .select("version_id", "line_no", dl.strip_cr(F.col("line")).alias("line")))
+        else:
+            source = dl.scan(lines, files.select("version_id", F.lit(job.sep).alias("sep")))[1].select(
+                "version_id", "line_no", "columns", "fields")
+        out = f"{output_root}/{name}"
+        records = job.change(source).join(files, "version_id")
+        (records.withColumn("file_id", F.col("version_id")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("extension", "file_id").parquet(out))
+        written = lines.sparkSession.read.schema(records.schema).parquet(out)
+        counts = counts.union(written.groupBy("version_id").agg(F.count("*").alias("records"))
+                              .select("version_id", F.lit(name).alias("job_name"), "records"))
+    known = F.coalesce(F.col("job_name").isin(*jobs), F.lit(False)) if jobs else F.lit(False)
+    readable = dl.readable_versions(lines).withColumn("_text", F.lit(True))
+    status = (F.when(~known, "unknown_job").when(F.col("_text").isNull(), "failed").otherwise("succeeded"))
+    return (runs.join(readable, "version_id", "left").join(counts, ["version_id", "job_name"], "left")
+            .select("version_id", "job_name", status.alias("status"),
+                    F.when(status == "succeeded", F.coalesce("records", F.lit(0))).cast("bigint").alias("records")))

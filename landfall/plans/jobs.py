@@ -105,7 +105,27 @@ def route_with_rule_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_change_impact(spark: SparkSession, folder: str) -> DataFrame:
-    return rt.rule_change_impact(route_with_rule_history(spark, folder))
+    a = _area(spark, folder)
+    return rt.rule_change_impact(rt.route_with_rule_history(a.messages, a.rules, a.rule_changes, keep_record=True))
+
+
+def skipped_record_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    return rt.skipped_record_backfill(_area(spark, folder).routed)
+
+
+def rule_overlap_by_case(spark: SparkSession, folder: str) -> DataFrame:
+    a = _area(spark, folder)
+    return rt.rule_overlap_by_case(a.routed, a.current_rules)
+
+
+def unruled_extension_volume(spark: SparkSession, folder: str) -> DataFrame:
+    a = _area(spark, folder)
+    return rt.unruled_extension_volume(a.objects, a.rules, a.rule_changes)
+
+
+def output_partition_audit(spark: SparkSession, folder: str) -> DataFrame:
+    a = _area(spark, folder)
+    return rt.output_partition_audit(a.routed_now, a.objects, a.table("output_files"))
 
 
 # --------------------------------------------------------------------------- listing and announcements
@@ -213,19 +233,24 @@ def broken_quoted_records(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- cleaning jobs
 
 
-def clean_file(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The cleaning job applied to every captured delimited file, dialect by key suffix.
+def clean_file(spark: SparkSession, folder: str, version_id: str | None = None, sep: str = COMMA,
+               output: str | None = None) -> DataFrame:
+    """The cleaning job's entry point: drop one landed file's records that lack a value, write the rest.
 
-    Each file is read, stripped of records with a null field and written to its own
-    partition under ``output`` in its own dialect with its header; the kept records are
-    returned. Files with no non-empty line produce nothing.
+    ``output`` is replaced by the kept records under their header, in the dialect given by
+    ``sep``. A file without text raises :class:`~landfall.plans.cleaning.CleaningError` and
+    leaves ``output`` as it was. Without ``version_id`` every captured delimited file is
+    cleaned, in the dialect of its key's suffix and to a partition of its own; files without
+    text give no rows.
     """
     a = _area(spark, folder)
+    out = output or a.scratch("clean_file")
+    if version_id is not None:
+        return cleaning.clean_file(spark, a.lines, version_id, sep, out).drop("object_key")
     files = (dl.delimited_lines(a.lines).select("version_id", "sep", "object_key").distinct()
              .withColumn("extension", F.substring_index("object_key", ".", -1)))
-    out = output or a.scratch("clean_file")
     _, kept = cleaning.clean_files(a.lines, files, out, a.scratch("clean_file_stage"))
-    return cleaning.job_result(kept)
+    return cleaning.job_result(kept).drop("object_key")
 
 
 def _clean_job(spark: SparkSession, folder: str, job: str, output: str | None) -> DataFrame:
@@ -282,7 +307,7 @@ def approx_distinct_values_per_column(spark: SparkSession, folder: str) -> DataF
     c = dl.cells(tagged).join(a.cleaning_files.select("version_id", "extension"), "version_id")
     return (c.groupBy("extension", "column_name")
             .agg(F.count(F.lit(1)).alias("cells"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("value", 12)).cast("double").alias("distinct_values")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("value", 14)).cast("double").alias("distinct_values")))
 
 
 def _sink_roundtrip(spark: SparkSession, folder: str, job: str, output: str | None) -> DataFrame:
@@ -306,6 +331,56 @@ def clean_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_until_stable(a.lines, a.cleaning_files)
 
 
+def _clean_backlog(a: LandingArea, routed: DataFrame, output: str) -> DataFrame:
+    """Clean the files of ``routed`` arrivals to partitions of their own and report every run."""
+    stage = a.scratch("backlog_stage")
+    hdrs, kept = cleaning.clean_files(a.lines, cleaning.cleaning_files(routed), output, stage)
+    files = a.spark.read.parquet(f"{stage}/files")
+    cleaning.run_events(cleaning.isolation(files, hdrs, kept)).write.mode("append").parquet(f"{output}_events")
+    return (kept.join(files.select("version_id", "extension"), "version_id")
+            .select("extension", "version_id", F.col("line_no").cast("int").alias("line_no"), "columns", "fields"))
+
+
+def clean_new_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Clean only the routed files that have no output yet in their directory; earlier output stays.
+
+    Finished files are those of ``output_files`` and, on a rerun, the partitions in ``output``.
+    """
+    from landfall.streaming.sinks import list_children
+    a = _area(spark, folder)
+    out = output or a.scratch("new_files")
+    done = a.table("output_files").select("version_id", F.col("output_dir").alias("extension"))
+    if any(name.startswith("extension=") for name in list_children(spark, out)):
+        done = done.union(spark.read.schema("value string, extension string, file_id string").text(out)
+                          .select("file_id", "extension").distinct())
+    return _clean_backlog(a, a.routed_now.join(done, ["version_id", "extension"], "left_anti"), out)
+
+
+def reprocess_rejected_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Clean the files that the rules of their day turned away but today's rules admit."""
+    a = _area(spark, folder)
+    history = rt.route_with_rule_history(a.messages, a.rules, a.rule_changes, keep_record=True)
+    before = history.where(F.col("decision") == rt.ROUTED).select("version_id")
+    return _clean_backlog(a, a.routed_now.join(before, "version_id", "left_anti"), output or a.scratch("reprocessed"))
+
+
+def run_named_jobs(spark: SparkSession, folder: str, output: str | None = None,
+                   jobs: dict[str, cleaning.Job] | None = None) -> DataFrame:
+    """Run whatever registered job each file's current rule names, and tell how each run went."""
+    a = _area(spark, folder)
+    return cleaning.run_named_jobs(a.lines, a.routed_now, output or a.scratch("named_jobs"), jobs)
+
+
+def distinct_cleaned_records(spark: SparkSession, folder: str) -> DataFrame:
+    return dl.distinct_records(cleaned_output_all(spark, folder), _area(spark, folder).objects)
+
+
+def extract_row_history(spark: SparkSession, folder: str) -> DataFrame:
+    a = _area(spark, folder)
+    hdrs, recs = a.scanned
+    return dl.extract_row_history(recs, hdrs, a.objects)
+
+
 # --------------------------------------------------------------------------- job events
 
 
@@ -346,6 +421,11 @@ def latest_table(spark: SparkSession, folder: str) -> DataFrame:
     return cat.latest_table(_area(spark, folder).catalog_tables)
 
 
+def view_target_health(spark: SparkSession, folder: str) -> DataFrame:
+    a = _area(spark, folder)
+    return cat.view_target_health(a.table("publishes"), a.table("publish_tables"))
+
+
 # --------------------------------------------------------------------------- latest output and publish
 
 
@@ -359,6 +439,11 @@ def _physical_root(a: LandingArea, output_root: str, name: str) -> str:
 def _latest_outputs(a: LandingArea, output_root: str):
     from landfall.plans import publish as pb
     files, recs = pb.latest_records(a.routed, a.lines)
+    stage = a.scratch("latest_stage")
+    files = cleaning.stage(files, f"{stage}/files")
+    # stored by extension, so each directory is written from its own records and no line is read again
+    recs.write.partitionBy("extension").parquet(f"{stage}/records")
+    recs = a.spark.read.schema(recs.schema).parquet(f"{stage}/records").select(*recs.columns)
     dirs = pb.write_latest_outputs(files, recs, output_root, _physical_root(a, output_root, "latest"))
     return files, recs, dirs
 
@@ -389,27 +474,55 @@ def infer_table_schema(spark: SparkSession, folder: str, output_root: str = "cle
     return pb.infer_table_schema(spark, dirs)
 
 
+def _catalogued(a: LandingArea, catalog: str, name: str) -> DataFrame:
+    """A catalog table as the last crawl left it under ``catalog``, or else as the folder has it."""
+    from landfall.streaming.sinks import list_children, read_latest_snapshot
+    first = a.table(f"catalog_{name}")
+    if not list_children(a.spark, f"{catalog}/{name}"):
+        return first
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in first.schema)
+    return read_latest_snapshot(a.spark, f"{catalog}/{name}", schema)
+
+
+def _store_catalogued(a: LandingArea, catalog: str, name: str, rows: DataFrame) -> None:
+    from landfall.streaming.sinks import list_children, write_snapshot
+    write_snapshot(rows, f"{catalog}/{name}", len(list_children(a.spark, f"{catalog}/{name}")))
+
+
 def schema_changes(spark: SparkSession, folder: str, output_root: str = "cleaned",
-                   database: str = "landing_catalog") -> DataFrame:
-    """Column differences between the catalog and a re-crawl; changed tables are re-registered."""
+                   database: str = "landing_catalog", catalog: str | None = None) -> DataFrame:
+    """Column differences between the catalog and a re-crawl.
+
+    The columns found replace the catalogued ones under ``catalog``, so a second crawl of the
+    same output reports nothing.
+    """
     from landfall.plans import publish as pb
     a = _area(spark, folder)
+    catalog = catalog or a.scratch("catalog")
     _, _, dirs = _latest_outputs(a, output_root)
-    changes = cat.schema_changes(a.catalog_columns, pb.infer_table_schema(spark, dirs))
-    out = a.scratch("schema_changes")
-    changes.write.mode("overwrite").parquet(out)
-    changes = spark.read.parquet(out)
-    changed = {r["table_name"] for r in changes.select("table_name").distinct().collect()}
-    pb.register_tables(spark, database, dirs, replace=changed)
+    old, new = _catalogued(a, catalog, "columns"), pb.infer_table_schema(spark, dirs)
+    changes = cleaning.stage(cat.schema_changes(old, new), a.scratch("schema_changes"))
+    pb.register_tables(spark, database, dirs)
+    _store_catalogued(a, catalog, "columns", cat.replaced_columns(old, new))
     return changes
 
 
-def deprecate_missing_tables(spark: SparkSession, folder: str, output_root: str = "cleaned") -> DataFrame:
-    """Mark catalog tables without a data directory as deprecated; the catalog keeps them."""
+def deprecate_missing_tables(spark: SparkSession, folder: str, output_root: str = "cleaned",
+                             catalog: str | None = None) -> DataFrame:
+    """Mark tables without a data directory as deprecated in the catalog under ``catalog``.
+
+    No table is dropped, and one whose data returns is live again.
+    """
     from landfall.plans import publish as pb
     a = _area(spark, folder)
+    catalog = catalog or a.scratch("catalog")
     _, _, dirs = _latest_outputs(a, output_root)
-    return cat.deprecate_missing(a.catalog_tables, pb.discover_tables(spark, dirs))
+    old = _catalogued(a, catalog, "tables")
+    marks = cleaning.stage(cat.deprecate_missing(old, pb.discover_tables(spark, dirs)), a.scratch("deprecations"))
+    marked = (old.drop("deprecated").join(marks.select("table_name", "deprecated"), "table_name")
+              .select(*old.columns))
+    _store_catalogued(a, catalog, "tables", marked)
+    return marks
 
 
 def publish_on_success(spark: SparkSession, folder: str, output_root: str = "cleaned",

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.delimited import COMMA, TAB, fit_to_header, token_values
+from landfall.functions.delimited import COMMA, TAB, fit_to_header, has_text, token_values
 from landfall.operators.delimited import tokens_for
 
 
@@ -74,11 +74,11 @@ def read_partitioned(spark: SparkSession, path: str, seps: DataFrame, keys: list
                    F.col("_metadata.file_path").alias("_f"),
                    F.col("_metadata.file_block_start").alias("_b"),
                    F.monotonically_increasing_id().alias("_i"))
-           .join(F.broadcast(seps), keys))
+           .join(seps, keys))
     first = raw.groupBy("_f").agg(F.min(F.struct("_b", "_i")).alias("_h"))
     tagged = (raw.join(first, "_f")
               .withColumn("_is_header", (F.col("_b") == F.col("_h._b")) & (F.col("_i") == F.col("_h._i")))
-              .where(F.col("value") != ""))
+              .where(has_text(F.col("value"))))
     vals = token_values(tokens_for(F.col("value"), F.col("sep")))
     hdr = (tagged.where("_is_header")
            .select("_f", vals.alias("columns")))

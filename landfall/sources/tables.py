@@ -11,29 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "landing_messages", "landing_objects", "object_lines", "job_events",
     "routing_rules", "rule_changes", "catalog_tables", "catalog_columns",
+    "output_files", "publishes", "publish_tables",
 )
 
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Redistribute rows read by a scan that yields fewer tasks than the session has cores.
-
-    A table stored as one large row group (or any unsplittable file) is read by a single
-    task, and every narrow step after it (tokenising, cleaning, joins against broadcast
-    headers) would run in that task too. ``source`` is that scan (default ``df`` itself);
-    its split count decides, and only the rows of ``df`` (already narrowed to what the
-    caller needs) move, round-robin so one big file cannot fill a task. A scan already
-    split into at least as many partitions as cores leaves ``df`` as it is, so a large
-    table gains no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (df if source is None else source).rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landing table from ``folder``."""
     return spark.read.parquet(table_path(folder, name))

@@ -97,9 +97,8 @@ def test_header_only_and_blank_files(spark):
     assert {r["version_id"] for r in dl.readable_versions(lines).collect()} == {"v1"}
 
 
-def test_whitespace_only_line_is_a_record(spark):
-    # Only lines that are empty once a trailing CR is dropped are skipped; a line of spaces
-    # is a one-field record (padded with nulls, so cleaning drops it).
+def test_whitespace_only_line_is_skipped(spark):
+    # like the CSV reader, which trims a line before it tests whether it is empty
     _, recs = dl.scan(_lines_df(spark, ["a,b", "   ", "\r", "1,2"], "x/w.csv"))
     got = sorted((r["line_no"], tuple(r["fields"])) for r in recs.collect())
-    assert got == [(2, ("   ", None)), (4, ("1", "2"))]
+    assert got == [(4, ("1", "2"))]
