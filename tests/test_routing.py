@@ -58,7 +58,7 @@ def test_route_decisions(spark):
 
 def test_rules_broadcast_in_plan(spark):
     plan = rt.route_arrivals(_messages(spark), _rules(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoop" not in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_parse_notifications_counts(spark):
