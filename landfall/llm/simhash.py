@@ -17,13 +17,13 @@ sides. A shard returns one link per point, to its group's representative, never
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
@@ -56,11 +56,12 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(majority, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """doc_id and fingerprint (bigint) of every document; a null text counts as an empty one."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, keep: Sequence[str] = ("doc_id",),
+                 name: str = "fingerprint") -> DataFrame:
+    """Columns ``keep`` and the fingerprint (bigint) of every document; a null text counts as an empty one."""
     def start():
         return lambda texts: [pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64())]
-    return map_texts(docs, ["doc_id"], "fingerprint bigint", start)
+    return map_texts(docs, keep, f"{name} bigint", start)
 
 
 # ------------------------------------------------------------------ vantage-point tree
@@ -187,6 +188,16 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
             .mapInArrow(_link_shards(max_bits), "a bigint, b bigint"))
 
 
+def least_of_groups(prints: DataFrame, least: Column, max_bits: int = 4) -> DataFrame:
+    """fingerprint and least of every distinct fingerprint: the smallest ``least`` its group holds."""
+    points = stored(prints.groupBy("fingerprint").agg(F.min(least).alias("least")), "distinct-fingerprints")
+    roots = connected_components(near_links(points.select("fingerprint"), max_bits))
+    group = (points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+             .withColumn("root", F.coalesce("root", "fingerprint")))
+    named = group.groupBy("root").agg(F.min("least").alias("least"))
+    return group.select("root", "fingerprint").join(named, "root").select("fingerprint", "least")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """doc_id, fingerprint (bigint) and component_id of every document.
 
@@ -196,20 +207,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     belong to a group but never name it. An empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    points = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    roots = connected_components(near_links(points.select("fingerprint"), max_bits))
-    group = (points.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-             .withColumn("root", F.coalesce("root", "fingerprint")))
-    named = group.groupBy("root").agg(F.min("least").alias("component_id"))
-    return (prints.join(group.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    named = least_of_groups(prints, F.col("doc_id"), max_bits).withColumnRenamed("least", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest doc_id.
+    """Keep one row of each near-duplicate group, the one with the smallest doc_id; columns unchanged.
 
-    Rows that repeat a doc_id count as one document: they stay or go together.
+    Of rows that share this doc_id one stays, and a row without a doc_id stays only where no
+    row of its group has one. All texts without a word are one group.
     """
-    stay = (near_duplicates(docs, shingle_words, max_bits)
-            .where("doc_id = component_id").select("doc_id").distinct())
-    return docs.join(stay, "doc_id", "left_semi").select(*docs.columns)
+    rows = stored(fingerprints(docs, shingle_words, keep=docs.columns, name="_fingerprint")
+                  .withColumn("_row", F.monotonically_increasing_id()), "fingerprinted")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    stay = least_of_groups(rows.select("doc_id", "_row", F.col("_fingerprint").alias("fingerprint")), order, max_bits)
+    return rows.join(stay.select(F.col("least.row").alias("_row")), "_row", "left_semi").select(*docs.columns)

@@ -75,10 +75,14 @@ def test_components_of_a_long_chain(spark):
     assert dict(got) == {i: 0 for i in range(1, 41)} | {101: 100}
 
 
-def test_one_document_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark):
     base = "one two three four five six seven eight nine ten " * 20
-    docs = spark.createDataFrame([(5, base, "a"), (6, base, "b"), (8, "something else", "c")],
-                                 "doc_id bigint, text string, root string")
+    docs = spark.createDataFrame(
+        [(5, base, "a"), (6, base, "b"), (5, base, "a"), (None, base, "x"), (8, "something else", "c"), (8, "a second text", "d"),
+         (None, "a text without an id", "e"), (None, "a text without an id", "e"), (9, None, "f"), (10, " ", "g")],
+        "doc_id bigint, text string, fingerprint string")
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [5, 8]
+    assert kept.schema == docs.schema
+    assert sorted(r["fingerprint"] for r in kept.collect()) == ["a", "c", "d", "e", "f"]
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
+    assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
