@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "landfall", master: str | None = None,
@@ -16,7 +17,7 @@ def build_session(app_name: str = "landfall", master: str | None = None,
     """Create (or reuse) a session with the settings every job here relies on.
 
     UTC session time, adaptive execution with partition coalescing and skew-join splitting,
-    and no web UI.
+    streaming state on the executors' disks (RocksDB) instead of their heaps, and no web UI.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +27,7 @@ def build_session(app_name: str = "landfall", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
