@@ -4,10 +4,12 @@ Keys and passwords in known forms are found by patterns. Other secrets look like
 without meaning, so every long run of key characters is put to a battery of tests under the
 encoding it seems to have (hex, base32, lower case or base64): a chi-squared test that all
 symbols are equally frequent, a runs test and a test of serial correlation. A random string
-passes all three. So does many a short ordinary word; how likely depends on its length.
-Runs therefore compete with those of like length in the whole corpus: a run is reported
-only if it is far less like ordinary text than chance allows, with the expected share of
-false reports held down (the step-up procedure of Benjamini and Hochberg).
+passes all three. So does many a short ordinary word. Each run is therefore also weighed: how
+much likelier is it as a random string of its encoding than as ordinary text, which has
+frequent and rare letters and seldom changes between letters, digits and signs? Ordinary
+text reaches a ratio of r with a chance of 1/r at most. With that bound the expected share of
+false reports is held down for each encoding and length, against all runs of like length in
+the corpus (the step-up procedure of Benjamini and Hochberg).
 
 Everything is a Spark SQL expression.
 """
@@ -15,6 +17,8 @@ Everything is a Spark SQL expression.
 from __future__ import annotations
 
 import math
+import string
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +37,20 @@ ENCODINGS = (
     ("^[a-z]+$", "abcdefghijklmnopqrstuvwxyz"),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
-#: Chance that two letters of ordinary text are equal.
-TEXT_COINCIDENCE = 0.066
-#: Steps of the tail probability by which reports are counted: a quarter of a power of ten.
+#: Letters a to z in 10,000 letters of English, German, French, Spanish, Polish and Finnish text.
+LETTERS = (
+    (817, 149, 278, 425, 1270, 223, 202, 609, 697, 15, 77, 403, 241, 675, 751, 193, 10, 599, 633, 906, 276, 98, 236, 15, 197, 7),
+    (652, 189, 273, 508, 1640, 166, 301, 458, 655, 27, 142, 344, 253, 978, 259, 67, 2, 700, 727, 615, 417, 85, 192, 3, 4, 113),
+    (764, 90, 326, 367, 1472, 107, 87, 74, 753, 61, 7, 546, 297, 710, 580, 252, 136, 669, 795, 724, 631, 184, 5, 43, 13, 33),
+    (1153, 222, 402, 501, 1218, 69, 177, 70, 625, 49, 1, 497, 316, 671, 868, 251, 88, 687, 798, 463, 293, 114, 2, 22, 101, 47),
+    (1050, 174, 390, 373, 735, 14, 173, 102, 833, 184, 275, 256, 252, 624, 667, 245, 0, 524, 522, 248, 206, 1, 581, 0, 321, 485),
+    (1222, 28, 28, 104, 797, 19, 39, 185, 1082, 204, 497, 576, 320, 883, 561, 184, 1, 287, 786, 875, 501, 225, 9, 3, 175, 5),
+)
+#: Share of letters in ordinary text that follow no language, as in names and abbreviations.
+ODD_LETTERS = 0.1
+#: Chance that the next character of ordinary text is of another kind: small, capital, digit or sign.
+KIND_CHANGES = 0.125
+#: Steps of the likelihood ratio by which reports are counted: a quarter of a power of ten.
 STEPS = 60
 
 
@@ -64,13 +79,27 @@ def _spans(matches: Column, rank: int) -> Column:
                                                    m["end"].alias("end")))
 
 
-def _below(z: Column) -> Column:
-    """Share of a normal distribution below z, to about 1e-4 (logistic approximation)."""
-    return 1 / (1 + F.exp(-(0.07056 * z * z * z + 1.5976 * z)))
+def _text_digits(run: Column) -> Column:
+    """Minus the decimal logarithm of a run's chance as ordinary text, in the language that fits best."""
+    size = F.length(run)
+    small = F.lower(run)
+    letters = F.transform(F.split(F.lit(string.ascii_lowercase), ""),
+                          lambda c: size - F.length(F.replace(small, c, F.lit(""))))
+
+    def spelled(frequencies: tuple[int, ...]) -> Column:
+        chances = [(1 - ODD_LETTERS) * f / sum(frequencies) + ODD_LETTERS / 26 for f in frequencies]
+        weights = F.array(*(F.lit(-math.log10(p)) for p in chances))
+        return F.aggregate(F.zip_with(letters, weights, lambda n, w: n * w), F.lit(0.0), lambda a, v: a + v)
+
+    digits = size - F.length(F.regexp_replace(run, "[0-9]", ""))
+    signs = size - F.length(F.regexp_replace(run, "[+/]", ""))
+    changes = F.length(F.regexp_replace(run, "[a-z]+|[A-Z]+|[0-9]+|[+/]+", "x")) - 1
+    return (F.least(*map(spelled, LETTERS)) + digits + signs * math.log10(2) + math.log10(4)
+            - changes * math.log10(KIND_CHANGES / 3) - (size - 1 - changes) * math.log10(1 - KIND_CHANGES))
 
 
 def _tests(run: Column) -> Column:
-    """Statistics of one run: length class, random (passes the battery) and step of its tail probability."""
+    """Statistics of one run: symbols of its encoding, length class, random (passes the battery), step of its ratio."""
     symbols = F.coalesce(*(F.when(run.rlike(form), F.lit(s)) for form, s in ENCODINGS if form),
                          F.lit(ENCODINGS[-1][1]))
     plain = F.when(F.length(symbols) == 16, F.lower(run)).otherwise(F.translate(run, "-_", "+/"))
@@ -96,28 +125,30 @@ def _battery(x: Column) -> Column:
     spread = total(F.transform(codes, lambda c: (c - mean) * (c - mean)))
     serial_z = F.when(spread > 0, total(neighbours(lambda a, b: (a - mean) * (b - mean))) / spread * F.sqrt(n)) \
         .otherwise(9.0)
-    # ordinary text of this length is expected to depart from equal frequencies by so much
-    excess = n * F.greatest(k * TEXT_COINCIDENCE - 1, F.lit(0.5))
-    tail = _below((chi - free - excess) / F.sqrt(2 * (free + 2 * excess)))
+    ratio = _text_digits(x["s"]) - n * F.log10(k)
     return F.struct(
+        k.cast("int").alias("symbols"),
         F.floor(F.log2(n)).cast("int").alias("length_class"),
         ((chi_z < 2.6) & (F.abs(runs_z) < 2.9) & (F.abs(serial_z) < 2.9)).alias("random"),
-        F.least(F.floor(-4 * F.log10(F.greatest(tail, F.lit(1e-300)))), F.lit(STEPS)).cast("int").alias("step"))
-
-
-def _least_steps(runs: DataFrame, false_share: float) -> dict[int, int]:
-    """The step from which runs of each length class are reported; at most 31 classes of 61 steps."""
-    found: dict[int, int] = {}
-    counts: dict[int, dict[int, tuple[int, int]]] = {}
-    for c, step, n, passed in (runs.groupBy("length_class", "step")
-                               .agg(F.count("*"), F.count_if("random")).collect()):
-        counts.setdefault(c, {})[step] = (n, passed)
-    for c, steps in counts.items():
-        tested, reported = sum(n for n, _ in steps.values()), 0
+        F.greatest(F.least(F.floor(4 * ratio), F.lit(STEPS)), F.lit(0)).cast("int").alias("step"))
+
+
+def _least_steps(runs: DataFrame, false_share: float) -> dict[tuple[int, int], int]:
+    """The step from which runs are reported, by symbols and length class; at most 4 x 31 classes of 61 steps."""
+    found: dict[tuple[int, int], int] = {}
+    tested: Counter[int] = Counter()
+    passed: dict[tuple[int, int], dict[int, int]] = {}
+    for symbols, c, step, n, random in (runs.groupBy("symbols", "length_class", "step")
+                                        .agg(F.count("*"), F.count_if("random")).collect()):
+        tested[c] += n
+        passed.setdefault((symbols, c), {})[step] = random
+    for key, steps in passed.items():
+        reported = 0
         for step in sorted(steps, reverse=True):
-            reported += steps[step][1]
-            if reported and tested * math.pow(10, -step / 4) <= false_share * reported:
-                found[c] = step
+            reported += steps[step]
+            # any ordinary run of this length could have come out in this encoding
+            if reported and tested[key[1]] * math.pow(10, -step / 4) <= false_share * reported:
+                found[key] = step
     return found
 
 
@@ -134,11 +165,15 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     runs = F.transform(_matches(text, LONG_RUN), lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), _tests(m["text"]).alias("test")))
     scanned = stored(docs.select("doc_id", base.alias("base"), runs.alias("runs")), "secret-candidates")
-    least = _least_steps(scanned.select(F.explode("runs.test").alias("t")).select("t.*"), false_share)
-    steps = F.create_map(*(F.lit(v) for item in least.items() for v in item)) if least else \
-        F.expr("cast(map() as map<int,int>)")
-    secret = F.filter("runs", lambda r: r["test"]["random"] & (r["test"]["step"] >= steps[r["test"]["length_class"]])
-                      & ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    unknown = F.filter("runs", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    least = _least_steps(scanned.select(F.explode(unknown).alias("r")).select("r.test.*"), false_share)
+
+    def reported(test: Column) -> Column:
+        return F.lit(False) if not least else test["random"] & F.coalesce(*(
+            F.when((test["symbols"] == symbols) & (test["length_class"] == c), test["step"] >= step)
+            for (symbols, c), step in least.items()), F.lit(False))
+
+    secret = F.filter(unknown, lambda r: reported(r["test"]))
     return scanned.select("doc_id", F.array_sort(F.concat("base", _spans(secret, 3))).alias("spans"))
 
 

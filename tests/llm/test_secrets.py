@@ -36,3 +36,30 @@ def test_random_strings_stand_out_from_long_words(spark):
     caught = [i for i in keys if got[i] == f"random:{len(rows[i][1]) - 44}:{len(rows[i][1])}"]
     assert len(caught) >= 0.85 * len(keys)
     assert sum(bool(got[i]) for i in range(150) if i % 5) <= 3
+
+
+def test_rare_keys_of_every_encoding_stand_out_from_many_ordinary_runs(spark):
+    draw = random.Random(11)
+    words = ("international verantwortung gesellschaft understanding responsabilidad developpement get user name "
+             "index archive the and von para avec report data list value zeitung kraftwerk").split()
+
+    def ordinary():
+        some = draw.choices(words, k=draw.randrange(4, 9))
+        number = "".join(draw.choices(string.digits, k=draw.randrange(20, 40)))
+        day = f"20{draw.randrange(10, 30)}/{draw.randrange(10, 13)}/{draw.randrange(10, 29)}/"
+        return draw.choice(["".join(some), "_".join(some).upper(), "".join(w.title() for w in some), number,
+                            "/" + day + "-".join(some), "".join(some).upper(), "-".join(some) + f"-{number[:4]}"])
+
+    kinds = [("0123456789ABCDEF", 32), ("0123456789ABCDEF", 64), (string.ascii_uppercase + "234567", 32),
+             (string.ascii_lowercase, 32), (string.ascii_letters + string.digits + "+/", 20)]
+    rows = [(i, " ".join(ordinary() for _ in range(10)), "") for i in range(2000)]
+    keys = {}
+    for i in range(50):
+        symbols, size = kinds[i % 5]
+        at = 40 * i
+        keys[at] = (i % 5, f"random:0:{size}")
+        rows[at] = (at, "".join(draw.choices(symbols, k=size)) + " " + rows[at][1], "")
+    got = found(spark, rows)
+    caught = [sum(span in got[i].split(",") for i, (k, span) in keys.items() if k == kind) for kind in range(5)]
+    assert min(caught[:3] + caught[4:]) >= 8 and caught[3] >= 5, caught  # small letters differ least from words
+    assert sum("random" in spans for i, spans in got.items() if i not in keys) <= 3
