@@ -1,10 +1,10 @@
 """Quality rules: counts within each text, and lines that many documents of a host share.
 
-Lines are compared after normalisation by their hashes. A line that more documents of one
-host hold than its limit is boilerplate: it stays where it stands first (in the document
-with the smallest id) and counts as removed everywhere else. A document that loses most of
-its words that way is depleted and rejected. Exact copies of a text count as one document,
-so that copying alone makes no line boilerplate.
+Lines are compared after normalisation by their hashes. A line that more than a fixed number
+of documents of one host hold is boilerplate, however large the host: it stays where it
+stands first (in the document with the smallest id) and counts as removed everywhere else.
+A document that loses most of its words that way is depleted and rejected. Exact copies of a
+text count as one document, so that copying alone makes no line boilerplate.
 """
 
 from __future__ import annotations
@@ -60,19 +60,13 @@ def _measure(text: str) -> tuple:
             len(lines) - len(set(lines)), repeated_words(words), list(shared), list(shared.values()))
 
 
-def frequent_lines(measured: DataFrame, min_documents: int = 10, max_share: float = 0.002) -> DataFrame:
-    """source, line, documents and first (smallest doc_id) of lines above their host's limit.
-
-    The limit is ``max_share`` of the host's distinct texts, ``min_documents`` at least.
-    """
+def frequent_lines(measured: DataFrame, min_documents: int = 10) -> DataFrame:
+    """source, line, documents and first (smallest doc_id) of lines in over ``min_documents`` distinct texts of a host."""
     texts = measured.groupBy("source", "text_hash").agg(F.min("row").alias("row"))
-    hosts = texts.groupBy("source").agg(F.greatest(F.lit(min_documents), max_share * F.count("*")).alias("limit"))
-    counts = (measured.join(texts.select("row"), "row", "left_semi")
-              .select("source", "doc_id", F.explode("lines").alias("line"))
-              .groupBy("source", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
-              .where(F.col("documents") > min_documents))
-    return (counts.join(hosts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-            .where("documents > limit").select("source", "line", "documents", "first"))
+    return (measured.join(texts.select("row"), "row", "left_semi")
+            .select("source", "doc_id", F.explode("lines").alias("line"))
+            .groupBy("source", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
+            .where(F.col("documents") > min_documents))
 
 
 def base_failed(min_words: int = 50, max_repeated: float = 0.5) -> Column:

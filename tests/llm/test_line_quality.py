@@ -35,3 +35,17 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     texts = {r["doc_id"]: r["text"] for r in cleaned.collect()}
     assert cleaned.schema == docs.schema and texts[1] == prose(1) and texts[0] == rows[0][1] and texts[200] == prose(-1)
     assert lq.quality(docs.limit(0)).collect() == []
+
+
+def test_unrelated_documents_of_a_host_change_no_verdict(spark):
+    common = prose(999, 12)
+    rows = [(i, common + "\n" + prose(i, 1), "a", "") for i in range(12)] + [(20, prose(20), "a", "")]
+    others = [(100 + i, f"text {i}", "a", "") for i in range(8000)]
+
+    def verdicts(docs):
+        return {r["doc_id"]: (r["kept"], r["removed_words"])
+                for r in lq.quality(spark.createDataFrame(docs, SCHEMA)).where("doc_id < 100").collect()}
+
+    alone = verdicts(rows)
+    assert {i for i, (kept, _) in alone.items() if kept} == {0, 20}
+    assert verdicts(rows + others) == alone
