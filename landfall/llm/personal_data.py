@@ -45,9 +45,9 @@ _DISGUISE = re.compile(
     r"|(?<=\w)\s+(?:at|arroba)\s+(?=[\w-]+(?:\s+|\s*[\[({<]\s*)(?:dot|punkt|point|punto)\b))"
     r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.|punkt|point|punto)\s*[\])}>]\s*|(?<=\w)\s+(?:dot|punkt|point|punto)\s+(?=\w))"
     rf"|(?P<digits>(?:\bplus[\s-]+|\+\s*)?\b{_DIGIT}(?:[\s-]+{_DIGIT}){{8,18}}\b)", re.IGNORECASE)
-#: A text with none of these holds no disguise but look-alikes.
-_HINT = re.compile(r"[\[({<]\s*(?:at|@|arroba|dot|\.)|\s(?:dot|punkt|point|punto)\s"
-                   rf"|\b(?:{'|'.join(_VALUE)})[\s-]+{_DIGIT}[\s-]+{_DIGIT}[\s-]", re.IGNORECASE)
+#: A text with none of these holds no disguise but look-alikes; whatever _DISGUISE matches has one.
+_HINT = re.compile(r"[\[({<]\s*(?:at|@|arroba|dot|\.|punkt|point|punto)|\s(?:dot|punkt|point|punto)\b"
+                   rf"|\b{_DIGIT}(?:[\s-]+{_DIGIT}){{8}}", re.IGNORECASE)
 
 
 def _digits(text: str) -> str:
