@@ -32,6 +32,8 @@ from landfall.llm.frames import stored
 BLOCK_LINES = 500
 BLOCK_BYTES = 4 << 20
 LEVEL = 3
+#: How the record id of a page with a page_id starts.
+_PAGE = "<urn:x-page:"
 _DIRECTORY = "first_key string, last_key string, index_file string, offset bigint, length bigint"
 _RECORD = ("page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
            "payload_bytes bigint, payload binary")
@@ -49,17 +51,19 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str | None, payload: bytes, first: int, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, first: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = first != page_id
     block = http if revisit else http + payload
-    head = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<urn:x-page:{page_id}>",
+    # record ids are unique, also those of pages without a page_id
+    name = f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"{_PAGE}{page_id}>"
+    head = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": name,
             "WARC-Date": date, "WARC-Payload-Digest": f"sha1:{digest(payload)}",
             "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     if url is not None:
         head["WARC-Target-URI"] = json.dumps(url)[1:-1]
     if revisit:
-        head |= {"WARC-Refers-To": f"<urn:x-page:{first}>",
+        head |= {"WARC-Refers-To": f"{_PAGE}{first}>",
                  "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())
     return f"WARC/1.1\r\n{lines}\r\n".encode("utf-8", "surrogatepass") + block + b"\r\n\r\n"
@@ -69,7 +73,7 @@ def _parse(record: bytes) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "surrogatepass").split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name].rpartition(":")[2][:-1]) if name in fields else None
+    number = lambda name: int(fields[name][len(_PAGE):-1]) if fields.get(name, "").startswith(_PAGE) else None
     url = fields.get("WARC-Target-URI")
     revisit = fields["WARC-Type"] == "revisit"
     return (number("WARC-Record-ID"), None if url is None else json.loads(f'"{url}"'), fields["WARC-Type"],
@@ -82,8 +86,9 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
 
     Of pages with equal payloads the one with the smallest page_id is stored as a response,
     the others refer to it as revisits; payloads under ``min_revisit_bytes`` are always
-    stored. A null html is an empty payload, a null url is left out. An empty table gives an
-    archive without records.
+    stored. A page without a page_id can refer to another, but none refers to it: where no
+    page of equal payload has a page_id, all are responses. A null html is an empty payload, a
+    null url is left out. An empty table gives an archive without records.
     """
     body = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     sized = body.withColumn("sha1", F.sha1("payload"))
@@ -116,7 +121,7 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
                 for i in range(batch.num_rows):
                     key, page_id, url, first, payload = (c[i].as_py() for c in batch.columns)
                     packed = gzip.compress(_record(page_id, url, payload, first, date), LEVEL)
-                    lines.append(f"{key} {page_id} records/{name}.gz {records.tell()} {len(packed)}")
+                    lines.append(f"{key} {'-' if page_id is None else page_id} records/{name}.gz {records.tell()} {len(packed)}")
                     records.write(packed)
                     if len(lines) == BLOCK_LINES or records.tell() - since > BLOCK_BYTES:
                         close()

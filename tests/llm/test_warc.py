@@ -36,3 +36,15 @@ def test_records_are_plain_warc(spark, tmp_path):
 def test_no_pages(spark, tmp_path):
     warc.write_archive(spark.createDataFrame([], SCHEMA), str(tmp_path / "w"))
     assert warc.read_archive(spark, str(tmp_path / "w")).collect() == []
+
+
+def test_pages_without_an_id(spark, tmp_path):
+    rows = [(None, "http://a.example/", "same"), (8, "http://b.example/", "same"), (None, "http://c.example/", "other"),
+            (None, "http://d.example/", "other"), (None, None, None)]
+    warc.write_archive(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "w"))
+    got = {r["url"]: (r["page_id"], r["record_type"], r["refers_to"], r["payload"])
+           for r in warc.read_archive(spark, str(tmp_path / "w")).collect()}
+    assert got == {"http://a.example/": (None, "revisit", 8, None), "http://b.example/": (8, "response", None, b"same"),
+                   "http://c.example/": (None, "response", None, b"other"),
+                   "http://d.example/": (None, "response", None, b"other"), None: (None, "response", None, b"")}
+    assert [r["page_id"] for r in warc.find_pages(spark, str(tmp_path / "w"), ["http://c.example/"]).collect()] == [None]
