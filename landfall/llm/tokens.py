@@ -23,7 +23,9 @@ _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 #: UTF-8 bytes of ASCII letters, digits, white space, full stops, commas and À to ÿ (but × and ÷).
 _COMMON = bytes({*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789., \t\n\r", 0xC3,
                  *range(0x80, 0xC0)} - {0x97, 0xB7})
-_MARKS = re.compile(r"[^\w\s][.,]")
+#: A full stop or comma after anything but a letter, digit or white space: one unit to the tokenizer,
+#: to which underscores and control characters are marks too.
+_MARKS = re.compile(r"[^A-Za-z0-9À-ÖØ-öø-ÿ \t-\r][.,]")
 
 
 def _simplified(text: str) -> str:

@@ -33,6 +33,19 @@ def test_words_encode_as_whole_texts(word_json):
         assert ids.tolist() == [i for w in want for i in w]
 
 
+def test_random_western_texts_encode_as_whole_texts(word_json):
+    encoder, whole, draw = WordEncoder(word_json), Tokenizer.from_str(word_json), random.Random(8)
+    pieces = [*"_.,-'×÷ªº´\x1c\x0b\x85\xa0 \n", "Foo", "É", "ß", "7", "'s", "ll", ". ", ", ", "_", " ", " "]
+    texts = ["this is _important_. Call foo_, then stop", "\x1c. Nd."]
+    texts += ["".join(draw.choices(pieces, k=draw.randrange(1, 12))) for _ in range(20_000)]
+    ids, counts = encoder.encode(texts)
+    want = [w.ids for w in whole.encode_batch(texts, add_special_tokens=False)]
+    at = 0
+    for text, n, w in zip(texts, counts.tolist(), want):
+        assert ids[at:at + n].tolist() == w, repr(text)
+        at += n
+
+
 @pytest.mark.parametrize("counts", [[5], [1, 1], [1, 2, 4, 8, 16, 32, 64, 128, 256], list(range(1, 300))])
 def test_code_round_trip(counts):
     limit = max(len(counts).bit_length(), 5)
