@@ -55,15 +55,16 @@ def _measure(text: str) -> tuple:
     shared: dict[int, int] = {}
     for line in lines:
         h = line_hash(line)
-        shared[h] = shared.get(h, 0) + len(line.split())
+        shared[h] = shared.get(h, 0) + len(line.encode("utf-8", "surrogatepass").split())
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(words), list(shared), list(shared.values()))
 
 
 def frequent_lines(measured: DataFrame, min_documents: int = 10) -> DataFrame:
     """source, line, documents and first (smallest doc_id) of lines in over ``min_documents`` distinct texts of a host."""
-    texts = measured.groupBy("source", "text_hash").agg(F.min("row").alias("row"))
-    return (measured.join(texts.select("row"), "row", "left_semi")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    texts = measured.groupBy("source", "text_hash").agg(smallest.alias("copy"))
+    return (measured.join(texts.select("copy.row"), "row", "left_semi")
             .select("source", "doc_id", F.explode("lines").alias("line"))
             .groupBy("source", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
             .where(F.col("documents") > min_documents))

@@ -1,6 +1,7 @@
 """Quality counts and boilerplate lines shared by the documents of a host."""
 
 import random
+import re
 
 from landfall.llm import line_quality as lq
 
@@ -49,3 +50,54 @@ def test_unrelated_documents_of_a_host_change_no_verdict(spark):
     alone = verdicts(rows)
     assert {i for i, (kept, _) in alone.items() if kept} == {0, 20}
     assert verdicts(rows + others) == alone
+
+
+def test_no_break_spaces_part_no_words(spark):
+    line = "Vraiment\u00a0? Oui\u00a0! Voici\u00a0: le texte est «\u00a0ici\u00a0»."
+    rows = [(i, f"{line}\n{prose(i)}", "a", "") for i in range(12)]
+    got = {r["doc_id"]: r for r in lq.quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i: (r["n_words"], r["removed_words"]) for i, r in got.items()} == {
+        i: (80 + len(line.split(" ")), len(line.split(" ")) if i else 0) for i in range(12)}
+
+
+def test_verdicts_ignore_the_order_of_rows(spark):
+    common = prose(999, 12)
+    rows = [(i, common + "\n" + prose(i // 2, 1), "a", "") for i in range(30)]
+
+    def verdicts(docs):
+        return {r["doc_id"]: r["kept"] for r in lq.quality(spark.createDataFrame(docs, SCHEMA)).collect()}
+
+    assert verdicts(rows) == verdicts(rows[::-1]) == {i: i == 0 for i in range(30)}
+
+
+def brute_quality(rows, min_documents=10):
+    """kept of every document, worked out line by line in plain Python."""
+    norm = lambda line: " ".join(line.lower().split())
+    words = lambda text: re.findall(r"[^\x20\x09-\x0D]+", text)
+    texts = {}
+    for i, text, source, _ in sorted(rows):
+        texts.setdefault((source, text), i)
+    holders = {}
+    for (source, text), i in texts.items():
+        for line in {norm(x) for x in text.split("\n") if words(x)}:
+            holders.setdefault((source, line), []).append(i)
+    kept = {}
+    for i, text, source, _ in rows:
+        n = len(words(text))
+        gone = sum(len(words(x)) for x in text.split("\n") if words(x)
+                   and len(h := holders[source, norm(x)]) > min_documents and min(h) != i)
+        w = words(text)
+        windows = [tuple(w[j:j + 3]) for j in range(n - 2)]
+        inside = {j + k for j, x in enumerate(windows) if windows.count(x) > 1 for k in range(3)}
+        kept[i] = n >= 50 and len(inside) <= 0.5 * n and n - gone >= 50 and n - gone >= 0.5 * n
+    return kept
+
+
+def test_verdicts_equal_brute_force(spark):
+    draw = random.Random(6)
+    shared = [prose(1000 + k, 1) for k in range(12)]
+    rows = [(i, "\n".join(draw.choices(shared, k=draw.randrange(9)) + [prose(i % 70, draw.randrange(1, 9))]), draw.choice("ab"), "")
+            for i in range(200)]
+    got = {r["doc_id"]: r["kept"] for r in lq.quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    want = brute_quality(rows)
+    assert got == want and 20 < sum(want.values()) < 180
