@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,10 @@ from landfall.llm.frames import stored
 ASSIGNED = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "(?<![0-9a-f])[0-9a-f]{24,}"
-LONG_RUN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+#: Takes the place of what the patterns above found; no text may hold this character.
+BLANK = "\ufdd0"
+#: A run that touches such a place belongs to what stood there.
+LONG_RUN = f"(?<![A-Za-z0-9+/_{BLANK}-])[A-Za-z0-9+/_-]{{20,}}+(?!{BLANK})"
 KINDS = ("assign", "access", "hex", "random")
 #: Encodings by the form of a run, with their symbols; the first that fits is taken.
 ENCODINGS = (
@@ -52,31 +56,60 @@ ODD_LETTERS = 0.1
 KIND_CHANGES = 0.125
 #: Steps of the likelihood ratio by which reports are counted: a quarter of a power of ten.
 STEPS = 60
+#: Matches whose positions are summed at a time.
+CHUNK = 128
+
+
+def _named(**values: Column) -> Column:
+    """A struct whose field names survive inside nested functions."""
+    return F.named_struct(*(x for name, v in values.items() for x in (F.lit(name), v)))
+
+
+def _gaps(text: Column, pattern: str) -> Column:
+    """(gap, hit) pairs: each match with the text before it; the last pair has the rest and no hit."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"))
 
 
 def _matches(text: Column, pattern: str) -> Column:
     """(start, end, text) of every match, leftmost first, in characters with ends exclusive.
 
     The texts between matches and the matches alternate, so their lengths give the positions.
+    They are summed in chunks first, since each step of a sum copies the positions before it.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"))
-    none = F.expr("cast(array() as array<struct<start:int,end:int,text:string>>)")
+    kind = "array<struct<start:int,end:int,text:string>>"
+    none = F.expr(f"cast(array() as {kind})")
 
     def step(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["gap"])
         end = start + F.length(x["hit"])
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), x["hit"].alias("text")))).alias("spans"))
+        return _named(at=end, spans=F.concat(done["spans"], F.array(_named(start=start, end=end, text=x["hit"]))))
+
+    def join(done: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk["spans"], lambda s: _named(start=s["start"] + done["at"], end=s["end"] + done["at"],
+                                                             text=s["text"]))
+        return _named(at=done["at"] + chunk["at"], spans=F.concat(done["spans"], F.array(moved)))
+
+    def listed(pairs: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(pairs) - 1) / CHUNK).cast("int")),
+                             lambda k: F.aggregate(F.slice(pairs, k * CHUNK + 1, F.lit(CHUNK)),
+                                                   _named(at=F.lit(0), spans=none), step))
+        return F.flatten(F.aggregate(chunks, _named(at=F.lit(0), spans=F.expr(f"cast(array() as array<{kind}>)")),
+                                     join, lambda done: done["spans"]))
+
+    hits = F.filter(_gaps(text, pattern), lambda x: x["hit"].isNotNull())
+    return F.when(text.rlike(pattern), F.transform(F.array(hits), listed)[0]).otherwise(none)
 
-    listed = F.aggregate(F.filter(pairs, lambda x: x["hit"].isNotNull()),
-                         F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(F.size(found) > 0, listed).otherwise(none)
+
+def _blanked(text: Column, pattern: str, counts: Callable[[Column], Column]) -> Column:
+    """The text with BLANK in place of every character of the matches that ``counts`` accepts."""
+    pieces = F.transform(_gaps(text, pattern), lambda x: F.concat(x["gap"], F.coalesce(
+        F.when(counts(x["hit"]), F.repeat(F.lit(BLANK), F.length(x["hit"]))), x["hit"], F.lit(""))))
+    return F.when(text.rlike(pattern), F.array_join(pieces, "")).otherwise(text)
 
 
 def _spans(matches: Column, rank: int) -> Column:
-    return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"),
-                                                   m["end"].alias("end")))
+    return F.transform(matches, lambda m: _named(start=m["start"], rank=F.lit(rank), end=m["end"]))
 
 
 def _text_digits(run: Column) -> Column:
@@ -98,39 +131,52 @@ def _text_digits(run: Column) -> Column:
             - changes * math.log10(KIND_CHANGES / 3) - (size - 1 - changes) * math.log10(1 - KIND_CHANGES))
 
 
+def _with(values: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a struct that is worked out once, however often ``use`` mentions its fields."""
+    return F.transform(F.array(values), use)[0]
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
+
+
 def _tests(run: Column) -> Column:
     """Statistics of one run: symbols of its encoding, length class, random (passes the battery), step of its ratio."""
     symbols = F.coalesce(*(F.when(run.rlike(form), F.lit(s)) for form, s in ENCODINGS if form),
                          F.lit(ENCODINGS[-1][1]))
     plain = F.when(F.length(symbols) == 16, F.lower(run)).otherwise(F.translate(run, "-_", "+/"))
-    return F.transform(F.array(F.struct(plain.alias("s"), symbols.alias("of"))), _battery)[0]
+
+    def coded(x: Column) -> Column:
+        return _named(s=x["s"], of=x["of"], n=F.length(x["s"]).cast("double"), k=F.length(x["of"]).cast("double"),
+                      codes=F.transform(F.split(x["s"], ""), lambda c: F.instr(x["of"], c) - F.lit(1)))
+
+    def summed(x: Column) -> Column:
+        return _named(x=x, mean=_total(x["codes"]) / x["n"],
+                      high=_total(F.transform(x["codes"], lambda c: (c >= x["k"] / 2).cast("double"))))
+
+    return _with(_named(s=plain, of=symbols), lambda x: _with(coded(x), lambda y: _with(summed(y), _battery)))
 
 
-def _battery(x: Column) -> Column:
-    n, k = F.length(x["s"]).cast("double"), F.length(x["of"]).cast("double")
-    codes = F.transform(F.split(x["s"], ""), lambda c: F.instr(x["of"], c) - F.lit(1))
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, v: a + v)
-    squares = total(F.transform(F.split(x["of"], ""),
-                                lambda c: F.pow(F.length(x["s"]) - F.length(F.replace(x["s"], c, F.lit(""))), F.lit(2))))
+def _battery(sums: Column) -> Column:
+    x, mean, high = sums["x"], sums["mean"], sums["high"]
+    n, k, codes = x["n"], x["k"], x["codes"]
+    squares = _total(F.transform(F.split(x["of"], ""),
+                                 lambda c: F.pow(F.length(x["s"]) - F.length(F.replace(x["s"], c, F.lit(""))), F.lit(2))))
     chi = k / n * squares - n
     free = k - 1
     chi_z = (F.cbrt(chi / free) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
-    size = F.length(x["s"])
+    size = F.size(codes)
     neighbours = lambda f: F.zip_with(F.slice(codes, F.lit(1), size - 1), F.slice(codes, F.lit(2), size - 1), f)
-    high = total(F.transform(codes, lambda c: (c >= k / 2).cast("double")))
     mixed = 2 * high * (n - high)
-    runs = 1 + total(neighbours(lambda a, b: ((a >= k / 2) != (b >= k / 2)).cast("double")))
+    runs = 1 + _total(neighbours(lambda a, b: ((a >= k / 2) != (b >= k / 2)).cast("double")))
     runs_z = F.when(mixed > n, (runs - 1 - mixed / n) / F.sqrt(mixed * (mixed - n) / (n * n * (n - 1)))).otherwise(9.0)
-    mean = total(codes) / n
-    spread = total(F.transform(codes, lambda c: (c - mean) * (c - mean)))
-    serial_z = F.when(spread > 0, total(neighbours(lambda a, b: (a - mean) * (b - mean))) / spread * F.sqrt(n)) \
+    spread = _total(F.transform(codes, lambda c: (c - mean) * (c - mean)))
+    serial_z = F.when(spread > 0, _total(neighbours(lambda a, b: (a - mean) * (b - mean))) / spread * F.sqrt(n)) \
         .otherwise(9.0)
     ratio = _text_digits(x["s"]) - n * F.log10(k)
-    return F.struct(
-        k.cast("int").alias("symbols"),
-        F.floor(F.log2(n)).cast("int").alias("length_class"),
-        ((chi_z < 2.6) & (F.abs(runs_z) < 2.9) & (F.abs(serial_z) < 2.9)).alias("random"),
-        F.greatest(F.least(F.floor(4 * ratio), F.lit(STEPS)), F.lit(0)).cast("int").alias("step"))
+    return _named(symbols=k.cast("int"), length_class=F.floor(F.log2(n)).cast("int"),
+                  random=(chi_z < 2.6) & (F.abs(runs_z) < 2.9) & (F.abs(serial_z) < 2.9),
+                  step=F.greatest(F.least(F.floor(4 * ratio), F.lit(STEPS)), F.lit(0)).cast("int"))
 
 
 def _least_steps(runs: DataFrame, false_share: float) -> dict[tuple[int, int], int]:
@@ -160,20 +206,24 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     repeated rows are scanned each.
     """
     text = F.coalesce("text", F.lit(""))
-    assigned = F.filter(_matches(text, ASSIGNED), lambda m: F.length(F.regexp_extract(m["text"], ASSIGNED, 1)) >= 6)
+    long_enough = lambda hit: F.length(F.regexp_extract(hit, ASSIGNED, 1)) >= 6
+    assigned = F.filter(_matches(text, ASSIGNED), lambda m: long_enough(m["text"]))
     base = F.concat(_spans(assigned, 0), _spans(_matches(text, ACCESS), 1), _spans(_matches(text, HEX), 2))
-    runs = F.transform(_matches(text, LONG_RUN), lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), _tests(m["text"]).alias("test")))
-    scanned = stored(docs.select("doc_id", base.alias("base"), runs.alias("runs")), "secret-candidates")
-    unknown = F.filter("runs", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    least = _least_steps(scanned.select(F.explode(unknown).alias("r")).select("r.test.*"), false_share)
+    rest = _blanked(text, ASSIGNED, long_enough)
+    for pattern in (ACCESS, HEX):
+        rest = _blanked(rest, pattern, lambda hit: hit.isNotNull())
+    runs = F.transform(_matches(F.col("rest"), LONG_RUN), lambda m: _named(
+        start=m["start"], end=m["end"], test=_tests(m["text"])))
+    scanned = stored(docs.select("doc_id", base.alias("base"), F.explode(F.array(rest)).alias("rest"))
+                     .select("doc_id", "base", runs.alias("runs")), "secret-candidates")
+    least = _least_steps(scanned.select(F.explode("runs").alias("r")).select("r.test.*"), false_share)
 
     def reported(test: Column) -> Column:
         return F.lit(False) if not least else test["random"] & F.coalesce(*(
             F.when((test["symbols"] == symbols) & (test["length_class"] == c), test["step"] >= step)
             for (symbols, c), step in least.items()), F.lit(False))
 
-    secret = F.filter(unknown, lambda r: reported(r["test"]))
+    secret = F.filter("runs", lambda r: reported(r["test"]))
     return scanned.select("doc_id", F.array_sort(F.concat("base", _spans(secret, 3))).alias("spans"))
 
 

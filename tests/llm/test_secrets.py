@@ -63,3 +63,15 @@ def test_rare_keys_of_every_encoding_stand_out_from_many_ordinary_runs(spark):
     caught = [sum(span in got[i].split(",") for i, (k, span) in keys.items() if k == kind) for kind in range(5)]
     assert min(caught[:3] + caught[4:]) >= 8 and caught[3] >= 5, caught  # small letters differ least from words
     assert sum("random" in spans for i, spans in got.items() if i not in keys) <= 3
+
+
+def test_long_runs_and_lists_take_time_by_their_length(spark):
+    draw = random.Random(4)
+    run = "".join(draw.choices(string.ascii_letters + string.digits + "+/", k=1_000_000))
+    hashes = " ".join("".join(draw.choices("0123456789abcdef", k=64)) for _ in range(16_000))
+    keys = " ".join("".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(5_000))
+    got = found(spark, [(1, run, ""), (2, hashes, ""), (3, keys, "")])
+    assert got[1] in ("", "random:0:1000000")  # a battery lets one random run in a hundred go
+    assert got[2].split(",") == [f"hex:{65 * i}:{65 * i + 64}" for i in range(16_000)]
+    spans = [tuple(map(int, s.split(":")[1:])) for s in got[3].split(",")]
+    assert len(spans) > 4_500 and all(a % 41 == 0 and b == a + 40 for a, b in spans)
