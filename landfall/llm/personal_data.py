@@ -40,10 +40,11 @@ _PLAIN = {ord(a): b for a, b in LOOKALIKES.split()} | {
     if len(p := unicodedata.normalize("NFKC", chr(c))) == 1}
 
 _DIGIT = "(?:" + "|".join(sorted(_VALUE, key=len, reverse=True)) + "|[0-9])"
+# white space before a disguise is taken from its first character on, so a long gap is read once
 _DISGUISE = re.compile(
-    r"(?P<at>\s*[\[({<]\s*(?:at|@|arroba)\s*[\])}>]\s*"
+    r"(?P<at>(?:(?<!\s)\s+)?[\[({<]\s*(?:at|@|arroba)\s*[\])}>]\s*"
     r"|(?<=\w)\s+(?:at|arroba)\s+(?=[\w-]+(?:\s+|\s*[\[({<]\s*)(?:dot|punkt|point|punto)\b))"
-    r"|(?P<dot>\s*[\[({<]\s*(?:dot|\.|punkt|point|punto)\s*[\])}>]\s*|(?<=\w)\s+(?:dot|punkt|point|punto)\s+(?=\w))"
+    r"|(?P<dot>(?:(?<!\s)\s+)?[\[({<]\s*(?:dot|\.|punkt|point|punto)\s*[\])}>]\s*|(?<=\w)\s+(?:dot|punkt|point|punto)\s+(?=\w))"
     rf"|(?P<digits>(?:\bplus[\s-]+|\+\s*)?\b{_DIGIT}(?:[\s-]+{_DIGIT}){{8,18}}\b)", re.IGNORECASE)
 #: A text with none of these holds no disguise but look-alikes; whatever _DISGUISE matches has one.
 _HINT = re.compile(r"[\[({<]\s*(?:at|@|arroba|dot|\.|punkt|point|punto)|\s(?:dot|punkt|point|punto)\b"
@@ -139,10 +140,13 @@ def disguised_spans(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[
             return source[i] + at - ours[i]
         return ends[i] if end else source[i]
 
-    known = set(plain)
+    def inside_plain(kind: int, start: int, end: int) -> bool:
+        # plain spans are sorted by kind, then start, and those of a kind never overlap
+        i = bisect_right(plain, (kind, start, len(text))) - 1
+        return i >= 0 and plain[i][0] == kind and end <= plain[i][2]
+
     mapped = [(kind, back(a, False), back(b, True)) for kind, a, b in plain_spans(clean)]
-    return [s for s in mapped if s not in known
-            and not any(k == s[0] and a <= s[1] and s[2] <= b for k, a, b in plain)]
+    return [s for s in mapped if not inside_plain(*s)]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
