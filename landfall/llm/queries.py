@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import (
-    decontaminate, language, line_quality, mixing, personal_data, secrets, simhash, token_archive, token_counts, warc,
+    collocations, decontaminate, divergence, language, line_quality, mixing, nearest, personal_data, secrets, simhash,
+    token_archive, token_counts, warc,
 )
 from landfall.llm.frames import stored
 from landfall.session import scratch_path
@@ -101,3 +102,18 @@ def token_archive_roundtrip(spark: SparkSession, folder: str, tokenizer: str | N
     with open(tokenizer or _tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
         token_archive.write_archive(read_table(spark, folder, "documents"), path, f.read(), end_id)
     return token_archive.read_archive(spark, path, "ids_crc32 bigint", token_archive.ids_crc32)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one."""
+    return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from one another, and the words that set each apart."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 MEMO_WORDS = 1_000_000
 _SLOT_BITS = 21
 #: Longer words are encoded each time they occur.
-_LONGEST = 64
+LONGEST = 64
 _GAPS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 #: UTF-8 bytes of ASCII letters, digits, white space, full stops, commas and À to ÿ (but × and ÷).
@@ -41,12 +41,12 @@ def _simplified(text: str) -> str:
     return text.lower().replace(".", " .").replace(",", " ,")
 
 
-def _hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """64-bit hashes of words of up to ``_LONGEST`` bytes, taken eight bytes at a time."""
+def word_hashes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words of up to ``LONGEST`` bytes, taken eight bytes at a time."""
     eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
     found = sizes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     live = np.arange(len(starts))
-    for done in range(0, _LONGEST, 8):
+    for done in range(0, LONGEST, 8):
         if done:
             live = live[sizes[live] > done]
         value = eight[starts[live] + done] & _FIRST_BYTES[np.minimum(sizes[live] - done, 8)]
@@ -107,8 +107,8 @@ class WordEncoder:
 
     def _places(self, data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         places = np.full(len(starts), -1, np.int64)
-        short = np.flatnonzero(sizes <= _LONGEST)
-        keys = _hashes(data, starts[short], sizes[short])
+        short = np.flatnonzero(sizes <= LONGEST)
+        keys = word_hashes(data, starts[short], sizes[short])
         places[short] = self._find(keys)
         new = np.flatnonzero(places[short] < 0)
         fresh, first = np.unique(keys[new], return_index=True)
@@ -119,7 +119,7 @@ class WordEncoder:
                 slot = (slot + 1) % len(self._keys)
             self._keys[slot], self._place[slot] = key, at
         places[short[new]] = self._find(keys[new])
-        for i in np.flatnonzero(sizes > _LONGEST).tolist():
+        for i in np.flatnonzero(sizes > LONGEST).tolist():
             places[i] = self._add(data[starts[i]:starts[i] + sizes[i]].decode("utf-8", "surrogatepass"))
         return places
 
