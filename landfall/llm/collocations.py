@@ -23,14 +23,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import stored
+from landfall.llm.frames import ROWS_AT_ONCE, stored
 from landfall.llm.tokens import LONGEST, word_hashes
 
 NO_LANGUAGE = "und"
 #: Bits, as a power of two, of the table that tells which phrases are known.
 TABLE_BITS = 26
 #: Words that a task counts before it sends sums.
-WORDS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 19
 #: Share of the documents in the sample, and the number of occurrences there that proposes a phrase.
 SAMPLE_SHARE = 0.2
 SAMPLE_LEAST = 2
@@ -86,10 +86,11 @@ def _over_texts(docs: DataFrame, schema: str, count: Callable[[Words, list[str]]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, languages, size = [], [], 0
         for batch in batches:
-            for text, language in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                texts.append(text)
-                languages.append(language)
-                size += len(text)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts += part[0].to_pylist()
+                languages += part[1].to_pylist()
+                size += part[0].nbytes
                 if size > 6 * WORDS_AT_ONCE:
                     yield pa.RecordBatch.from_arrays(count(Words(texts, languages), languages), names)
                     texts, languages, size = [], [], 0
