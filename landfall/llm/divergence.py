@@ -13,16 +13,17 @@ are equally frequent), and then only for the terms that both have.
 
 from __future__ import annotations
 
-import string
-
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import stored
+from landfall.llm.frames import map_texts, stored
 from landfall.session import scratch_path
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms are runs of letters of any script: by byte, A-Z in lower case and other ASCII but a-z as a gap.
+_FOLD = bytes(c if c > 127 or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
 #: Shares are counted in parts of this whole.
 WHOLE = 1_000_000_000
 _VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
@@ -30,10 +31,17 @@ _VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>
 _ALWAYS = "\0"
 
 
-def terms(text: Column) -> Column:
-    """Letters of any script in runs, A-Z in lower case."""
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(TERM), F.lit(0))
+def term_lists(texts: list[str]) -> pa.Array:
+    """The terms of every text in order."""
+    parts = [t.encode("utf-8", "surrogatepass").translate(_FOLD) for t in texts]
+    codes = np.frombuffer(b" ".join([b"", *parts, b""]), np.uint8)
+    letter = codes != 32
+    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(codes[letter]))
+    lists = np.searchsorted(starts, np.cumsum([0, *(len(p) + 1 for p in parts)])).astype(np.int32)
+    return pa.ListArray.from_arrays(lists, words)
 
 
 def share(n: Column, total: Column, kept: Column) -> Column:
@@ -49,8 +57,8 @@ def difference(p: Column, q: Column) -> Column:
 def term_counts(docs: DataFrame, min_documents: int = 10) -> tuple[DataFrame, DataFrame]:
     """(groups, counts): every lang and source; and how often each kept term of the language occurs there."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "terms")
-    (docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")),
-                 terms(F.coalesce("text", F.lit(""))).alias("terms"))
+    named = docs.select("text", *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")))
+    (map_texts(named, ["lang", "source"], "terms array<string>", lambda: lambda texts: [term_lists(texts)])
      .withColumn("part", F.concat(F.lit("_"), "lang")).write.partitionBy("part").parquet(path))
     texts = spark.read.schema("lang string, source string, terms array<string>, part string").parquet(path)
     groups = stored(texts.select("lang", "source").distinct(), "groups")
