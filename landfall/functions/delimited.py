@@ -1,40 +1,22 @@
-"""Tokenising delimited lines the way Spark's CSV reader does, as Spark SQL expressions.
+"""Delimited lines as Spark's CSV parser reads them, for files whose lines are rows of a table.
 
-The reader (``spark.read.csv`` with only ``header`` and ``sep`` set) parses every physical
-line on its own. Its rules, which these expressions reproduce:
-
-* A field is quoted only when its first character is a double quote. Inside quotes the
-  separator is ordinary text, ``\\"`` is a quote and ``\\\\`` a backslash; any other backslash
-  stays. A doubled quote is *not* an escape.
-* The first unescaped quote closes the field. White space after it is dropped; any other
-  text up to the next separator makes the whole field literal: opening quote, unescaped
-  content, closing quote and the rest.
-* A quote that is never closed runs to the end of the line.
-* An empty field, quoted or not, is null. All other text is kept exactly.
-
-* A line without a character above U+0020 is skipped.
-
-Everything is a regular expression or a higher-order function evaluated on the JVM, with no
-Python in the data path. Lines without a double quote, nearly all of them, are simply split.
+The parser (``from_csv`` with only ``sep`` set) splits every physical line on its own, by the
+same rules as ``spark.read.csv``: a field is quoted only when its first character is a double
+quote, a backslash escapes a quote, and an empty field, quoted or not, is null. It wants a
+schema, but files differ in their columns. So a line is parsed with as many text columns as its
+file's header has, rounded up to a power of two to keep the number of different schemas small.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COMMA = ","
 TAB = "\t"
 
-# quoted content: runs of plain characters or backslash pairs, possessive so long values
-# never backtrack
-_QUOTED_BODY = r'(?:[^"\\]++|\\.)*+'
-
-
-def _sep_class(sep: str) -> str:
-    return re.escape(sep) if sep != TAB else r"\t"
+# the parser refuses a line with more fields; its own default is 20,480, which one junk line can exceed
+MAX_COLUMNS = 100_000
 
 
 def strip_cr(line: Column) -> Column:
@@ -47,48 +29,42 @@ def has_text(line: Column) -> Column:
     return line.rlike(r"[^\x00-\x20]")
 
 
-def raw_tokens(line: Column, sep: str) -> Column:
-    """Split a line into its raw field texts (quotes still in place).
+def _by_separator(sep: Column, parse) -> Column:
+    return F.when(sep == COMMA, parse(COMMA)).otherwise(parse(TAB))
+
+
+def field_count(line: Column, sep: Column) -> Column:
+    """How many fields a line has; ``sep`` is ',' or a tab."""
+    def count(s: str) -> Column:
+        options = {"sep": s, "singleVariantColumn": "v", "maxColumns": str(MAX_COLUMNS)}
+        return F.size(F.try_variant_get(F.from_csv(line, "v variant", options)["v"], "$", "map<string,variant>"))
+    return _by_separator(sep, count)
+
+
+def width_class(fields: Column) -> Column:
+    """The least power of two that is not below a number of fields."""
+    return F.pow(F.lit(2), F.ceil(F.log2(fields))).cast("int")
+
+
+def line_fields(line: Column, sep: Column, size: Column, widths: list[int]) -> Column:
+    """The first ``size`` fields of a line, padded with nulls if it has fewer.
 
-    Each match consumes the separator before its field, anchored to the end of the previous
-    match, so a separator inside quotes can never start a field.
+    ``widths`` lists every :func:`width_class` that ``size`` has.
     """
-    s = _sep_class(sep)
-    token = (rf'("{_QUOTED_BODY}"[^{s}]*+'   # closed quote, then any text up to the separator
-             rf'|"{_QUOTED_BODY}\\?\z'       # quote never closed: runs to the end of the line
-             rf'|[^{s}]*+)')                 # unquoted
-    pattern = rf"\G{s}{token}"
-    return F.when(~line.contains('"'), F.split(line, s, -1)).otherwise(
-        F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1))
-
-
-def _unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r'\\(["\\])', "$1")
-
-
-def token_value(tok: Column) -> Column:
-    """The value the reader gives one raw field; null for an empty or quoted-empty field."""
-    closed = rf'(?s)^"({_QUOTED_BODY})"(.*)\z'
-    inner = F.regexp_extract(tok, closed, 1)
-    rest = F.regexp_extract(tok, closed, 2)
-    closed_value = F.when(rest.rlike(r"^[\x00-\x20]*\z"), _unescape(inner)).otherwise(
-        F.concat(F.lit('"'), _unescape(inner), F.lit('"'), rest))
-    open_value = _unescape(F.regexp_extract(tok, rf'^"({_QUOTED_BODY})\\?\z', 1))
-    value = (F.when(~tok.startswith('"'), tok)
-             .when(tok.rlike(rf'^"{_QUOTED_BODY}"'), closed_value)
-             .otherwise(open_value))
-    return F.when(value != "", value)
-
-
-def token_values(tokens: Column) -> Column:
-    """Apply :func:`token_value` to every raw field of a line."""
-    return F.transform(tokens, token_value)
-
-
-def fit_to_header(values: Column, header_size: Column) -> Column:
-    """Pad with nulls or cut to the header's width, as the reader does."""
-    # the fields are named once, outside any lambda, so the optimizer never repeats their tokenising
-    return F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), header_size)), F.lit(1), header_size)
+    def parse(width: int) -> Column:
+        names = [f"c{i}" for i in range(width)]
+        schema = ", ".join(f"{n} string" for n in names)
+
+        def parsed(s: str) -> Column:
+            row = F.from_csv(line, schema, {"sep": s, "maxColumns": str(MAX_COLUMNS)})
+            # the parsed row is named once, in a lambda, so that it isn't parsed again for every field
+            return F.transform(F.array(row), lambda r: F.array(*[r[n] for n in names]))[0]
+        return _by_separator(sep, parsed)
+
+    fields = F.lit(None).cast("array<string>")
+    for width in sorted(widths, reverse=True):
+        fields = F.when(size <= width, parse(width)).otherwise(fields)
+    return F.slice(fields, F.lit(1), size)
 
 
 def safe_column_names(names: Column) -> Column:

@@ -2,11 +2,10 @@
 
 Captured objects arrive as one row per physical line (``version_id, object_key, line_no,
 line``). A file's header is its first non-empty line; every later non-empty line is one
-record, tokenised by :mod:`landfall.functions.delimited` exactly as Spark's CSV reader
-would. The header is found with one aggregation keyed by ``version_id`` (a few bytes per
-file after map-side combine) and joined back to the lines; no file is ever gathered into
-one task or onto the driver. A file holds at most a few tens of MiB, so no key is hot even
-when one object key has many versions.
+record, parsed by Spark's CSV parser (:mod:`landfall.functions.delimited`). The headers are
+found with one aggregation keyed by ``version_id`` (a few bytes per file after map-side
+combine) and stored, one row per file, since their widths decide how lines are parsed. No file
+is ever gathered into one task or onto the driver.
 """
 
 from __future__ import annotations
@@ -15,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.delimited import (
-    COMMA, TAB, fit_to_header, has_null, has_text, quote_count, raw_tokens, safe_column_names,
-    strip_cr, token_values,
+    COMMA, TAB, field_count, has_null, has_text, line_fields, quote_count, safe_column_names, strip_cr, width_class,
 )
 from landfall.functions.keys import file_extension, folder
+from landfall.sources.tables import stored
 
 # key suffixes the default readers take, and their separators
 CSV_SUFFIXES = (".csv", ".CSV", ".txt")
@@ -37,9 +36,9 @@ def dialect_by_suffix(key: Column) -> Column:
     return F.when(ends(CSV_SUFFIXES), F.lit(COMMA)).when(ends(TSV_SUFFIXES), F.lit(TAB))
 
 
-def tokens_for(line: Column, sep: Column) -> Column:
-    """Raw tokens of a line whose separator is given per row (',' or a tab)."""
-    return F.when(sep == COMMA, raw_tokens(line, COMMA)).otherwise(raw_tokens(line, TAB))
+def widths_of(rows: DataFrame, size: str) -> list[int]:
+    """The width classes among the field counts in column ``size``."""
+    return [r[0] for r in rows.where(F.col(size) > 0).select(width_class(F.col(size))).distinct().collect()]
 
 
 def delimited_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
@@ -63,11 +62,16 @@ def headers(dlines: DataFrame) -> DataFrame:
     """
     # only numbers are aggregated, so no line is sorted or moved but the headers themselves
     first = dlines.where(has_text(F.col("l"))).groupBy("version_id").agg(F.min("line_no").alias("line_no"))
-    return (dlines.join(first, ["version_id", "line_no"])
-            .select("version_id", "bucket", "object_key", "sep", F.col("line_no").alias("header_line_no"),
-                    F.col("l").alias("header"), token_values(tokens_for(F.col("l"), F.col("sep"))).alias("raw_names"))
-            .withColumn("columns", safe_column_names(F.col("raw_names")))
-            .withColumn("header_fields", F.size("columns")))
+    return named_headers(dlines.join(first, ["version_id", "line_no"])
+                         .select("version_id", "bucket", "object_key", "sep",
+                                 F.col("line_no").alias("header_line_no"), F.col("l").alias("header")))
+
+
+def named_headers(heads: DataFrame) -> DataFrame:
+    """Store header lines (``header``, ``sep``) and add raw_names, columns and header_fields."""
+    heads = stored(heads.withColumn("header_fields", field_count(F.col("header"), F.col("sep"))), "headers")
+    names = line_fields(F.col("header"), F.col("sep"), F.col("header_fields"), widths_of(heads, "header_fields"))
+    return heads.withColumn("raw_names", names).withColumn("columns", safe_column_names(F.col("raw_names")))
 
 
 def file_headers(hdrs: DataFrame) -> DataFrame:
@@ -82,18 +86,17 @@ def file_headers(hdrs: DataFrame) -> DataFrame:
 def records(dlines: DataFrame, hdrs: DataFrame) -> DataFrame:
     """Every record of every file: the non-empty lines after its header.
 
-    Columns: version_id, bucket, object_key, sep, line_no, line, values (all fields on the
-    line), fields (fitted to the header), raw_fields, header_fields, columns.
+    Columns: version_id, bucket, object_key, sep, line_no, line, l (without a trailing CR),
+    fields (fitted to the header), raw_fields, header_fields, columns.
     """
     h = hdrs.select("version_id", "header_line_no", "header_fields", "columns")
     recs = (dlines.where(has_text(F.col("l")))
             .join(h, "version_id")
             .where(F.col("line_no") > F.col("header_line_no")))
-    vals = token_values(tokens_for(F.col("l"), F.col("sep")))
-    return (recs.select("version_id", "bucket", "object_key", "sep", "line_no", "line",
-                        "header_fields", "columns", vals.alias("values"))
-            .withColumn("raw_fields", F.size("values"))
-            .withColumn("fields", fit_to_header(F.col("values"), F.col("header_fields"))))
+    l, sep = F.col("l"), F.col("sep")
+    return recs.select("version_id", "bucket", "object_key", "sep", "line_no", "line", "l", "header_fields", "columns",
+                       field_count(l, sep).alias("raw_fields"),
+                       line_fields(l, sep, F.col("header_fields"), widths_of(hdrs, "header_fields")).alias("fields"))
 
 
 def scan(lines: DataFrame, files: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -164,12 +167,13 @@ def quarantined_rows(recs: DataFrame) -> DataFrame:
 
 def truncated_records(recs: DataFrame) -> DataFrame:
     """Records with more fields than their header, and the values the reader discards."""
-    n = F.col("header_fields")
-    return (recs.where(F.col("raw_fields") > n)
-            .select("version_id", F.col("line_no").cast("int").alias("line_no"),
-                    n.cast("int").alias("header_fields"), F.col("raw_fields").cast("int").alias("raw_fields"),
-                    (~has_null(F.col("fields"))).alias("kept"),
-                    F.slice(F.col("values"), n + 1, F.col("raw_fields") - n).alias("extra")))
+    wide = stored(recs.where(F.col("raw_fields") > F.col("header_fields")), "wide_records")
+    n, size = F.col("header_fields"), F.col("raw_fields")
+    values = line_fields(F.col("l"), F.col("sep"), size, widths_of(wide, "raw_fields"))
+    return wide.select("version_id", F.col("line_no").cast("int").alias("line_no"),
+                       n.cast("int").alias("header_fields"), size.cast("int").alias("raw_fields"),
+                       (~has_null(F.col("fields"))).alias("kept"),
+                       F.slice(values, n + 1, size - n).alias("extra"))
 
 
 def cells(recs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.delimited import COMMA, TAB, written_value
 from landfall.operators import delimited as dl
-from landfall.operators.routing import ROUTED, broadcast_dimension
+from landfall.operators.routing import ROUTED
 from landfall.sources.delimited_files import file_lines, read_partitioned, write_partitioned
 
 JOB_SEPARATORS = {"clean_csv": COMMA, "clean_tsv": TAB}
@@ -189,8 +189,8 @@ def clean_files(lines: DataFrame, files: DataFrame, output_root: str,
 def roundtrip(spark: SparkSession, lines: DataFrame, files: DataFrame, output_root: str) -> DataFrame:
     """Write the cleaned files and read them back: version_id, columns, fields as re-read."""
     clean_files(lines, files, output_root)
-    seps = files.select("extension", "sep").distinct()
-    back = read_partitioned(spark, output_root, broadcast_dimension(seps), ["extension"])
+    seps = dict(files.select("extension", "sep").distinct().collect())  # one row per output directory
+    back = read_partitioned(spark, output_root, seps)
     return back.select(F.col("file_id").alias("version_id"), "columns", "fields")
 
 

@@ -1,4 +1,4 @@
-"""Writing and re-reading delimited part files whose headers differ from file to file.
+"""Reading and writing delimited files whose headers differ from file to file.
 
 Spark's CSV writer takes one schema per write. Cleaned files of one type can each carry
 their own header, so they are written as text instead: every value goes through
@@ -12,11 +12,15 @@ never spans two tasks, and sorted within the task so its header comes first.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.delimited import COMMA, TAB, fit_to_header, has_text, token_values
-from landfall.operators.delimited import tokens_for
+from landfall.functions.delimited import COMMA, MAX_COLUMNS, TAB, has_text, strip_cr
+from landfall.operators.delimited import named_headers
+from landfall.sources.folders import list_children
 
 
 def _written(v: Column, sep: str) -> Column:
@@ -61,28 +65,77 @@ def write_partitioned(lines: DataFrame, path: str, keys: list[str], mode: str =
      .text(path))
 
 
-def read_partitioned(spark: SparkSession, path: str, seps: DataFrame, keys: list[str]) -> DataFrame:
-    """Read files written by :func:`write_partitioned` back as the CSV reader would.
+def literal_path(path: str) -> str:
+    """A path in which brackets, stars and the like stand for themselves, not for a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
+def _decoded(name: Column) -> Column:
+    """Undo the %XX escapes of a path or of a partition folder's name."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def file_path() -> Column:
+    """The path of the file that a row was read from, as it is written on the storage."""
+    return _decoded(F.col("_metadata.file_path"))
+
+
+def _place() -> Column:
+    """Where a row stands in its file. Only rows of one scan compare."""
+    return F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+
 
-    ``seps`` maps ``keys`` to a separator. The first line of each part file is its header;
-    it is found per file from the block offset and the scan order, never by collecting.
-    Columns: ``keys``, file_id, columns, fields.
+def read_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of files and folders: version_id (the file's path), line_no (its place) and line.
+
+    Only a line feed ends a line; one carriage return before it is dropped.
+    """
+    text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+            .text([literal_path(p) for p in paths]))
+    return text.select(file_path().alias("version_id"), _place().alias("line_no"), strip_cr(F.col("value")).alias("line"))
+
+
+def read_headers(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
+    """One row per file with text: version_id (its path), sep, header, columns and header_fields."""
+    lines = read_text_lines(spark, paths).where(has_text(F.col("line")))
+    return named_headers(lines.groupBy("version_id").agg(F.min_by("line", "line_no").alias("header"))
+                         .select("version_id", F.lit(sep).alias("sep"), "header"))
+
+
+def read_records(spark: SparkSession, paths: list[str], hdrs: DataFrame, sep: str) -> DataFrame:
+    """The records of files whose headers may all differ: version_id, line_no, columns, fields.
+
+    One scan reads all files by position, as wide as the widest of ``hdrs``
+    (:func:`read_headers`); each record is then cut to the columns of its own file.
+    """
+    width = hdrs.agg(F.max("header_fields")).first()[0] or 0
+    # one column more than any header tells whether a record goes on after its last column
+    names = [f"c{i}" for i in range(width + 1)]
+    rows = (spark.read.schema(", ".join(f"{n} string" for n in names))
+            .options(header=True, sep=sep, lineSep="\n", recursiveFileLookup=True, maxColumns=MAX_COLUMNS)
+            .csv([literal_path(p) for p in paths])
+            .select(file_path().alias("version_id"), _place().alias("line_no"), F.array(*names).alias("_v"))
+            .join(hdrs.select("version_id", "columns", "header_fields"), "version_id"))
+    n = F.col("header_fields")
+    last = F.get(F.col("_v"), n - 1)
+    # the carriage return of a line's end is read as part of its last field
+    bare = F.when(F.get(F.col("_v"), n).isNull(), strip_cr(last)).otherwise(last)
+    fields = F.concat(F.slice("_v", F.lit(1), n - 1), F.array(F.when(bare != "", bare)))
+    return rows.select("version_id", "line_no", "columns", fields.alias("fields"))
+
+
+def read_partitioned(spark: SparkSession, path: str, seps: dict[str, str]) -> DataFrame:
+    """Read what :func:`write_partitioned` wrote by extension back as the CSV reader would.
+
+    ``seps`` gives the separator of every extension. Columns: extension, file_id, columns, fields.
     """
-    schema = ", ".join(["value string"] + [f"{k} string" for k in [*keys, "file_id"]])
-    raw = (spark.read.schema(schema).text(path)
-           .select(*keys, "file_id", "value",
-                   F.col("_metadata.file_path").alias("_f"),
-                   F.col("_metadata.file_block_start").alias("_b"),
-                   F.monotonically_increasing_id().alias("_i"))
-           .join(seps, keys))
-    first = raw.groupBy("_f").agg(F.min(F.struct("_b", "_i")).alias("_h"))
-    tagged = (raw.join(first, "_f")
-              .withColumn("_is_header", (F.col("_b") == F.col("_h._b")) & (F.col("_i") == F.col("_h._i")))
-              .where(has_text(F.col("value"))))
-    vals = token_values(tokens_for(F.col("value"), F.col("sep")))
-    hdr = (tagged.where("_is_header")
-           .select("_f", vals.alias("columns")))
-    body = tagged.where(~F.col("_is_header")).select(*keys, "file_id", "_f", vals.alias("_v"))
-    return (body.join(hdr, "_f")
-            .select(*keys, "file_id", "columns",
-                    fit_to_header(F.col("_v"), F.size("columns")).alias("fields")))
+    folders: dict[str, list[str]] = {}
+    for name in list_children(spark, path):
+        if name.startswith("extension="):
+            folders.setdefault(seps[unquote(name.removeprefix("extension="))], []).append(f"{path.rstrip('/')}/{name}")
+    out = spark.createDataFrame([], "extension string, file_id string, columns array<string>, fields array<string>")
+    for sep, found in folders.items():
+        recs = read_records(spark, found, read_headers(spark, found, sep), sep)
+        value = {k: _decoded(F.regexp_extract("version_id", f"/{k}=([^/]*)/", 1)) for k in ("extension", "file_id")}
+        out = out.union(recs.select(value["extension"], value["file_id"], "columns", "fields"))
+    return out

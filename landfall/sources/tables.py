@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.session import scratch_path
+
 TABLES = (
     "landing_messages", "landing_objects", "object_lines", "job_events",
     "routing_rules", "rule_changes", "catalog_tables", "catalog_columns",
@@ -22,3 +24,13 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landing table from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and return it as read back.
+
+    Later steps read these rows instead of computing them again, also after the loss of an executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
