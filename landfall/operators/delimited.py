@@ -106,11 +106,11 @@ def scan(lines: DataFrame, files: DataFrame | None = None) -> tuple[DataFrame, D
     return h, records(dl, h)
 
 
-def scan_result(recs: DataFrame, sep: str) -> DataFrame:
+def scan_result(lines: DataFrame, sep: str) -> DataFrame:
     """The reader's view of one dialect: version, key, line number, fields, raw field count."""
-    return (recs.where(F.col("sep") == sep)
-            .select("version_id", "object_key", F.col("line_no").cast("int").alias("line_no"),
-                    "fields", F.col("raw_fields").cast("int").alias("raw_fields")))
+    _, recs = scan(lines.where(dialect_by_suffix(F.col("object_key")) == sep))
+    return recs.select("version_id", "object_key", F.col("line_no").cast("int").alias("line_no"),
+                       "fields", F.col("raw_fields").cast("int").alias("raw_fields"))
 
 
 def drop_null_records(recs: DataFrame) -> DataFrame:

@@ -190,3 +190,27 @@ def notification_reconciliation(arrivals: DataFrame, objects: DataFrame) -> Data
             .select("version_id", "announced", "listed", "messages",
                     F.when(F.col("announced") & F.col("listed"), F.col("_km")).alias("key_matches"),
                     F.when(F.col("announced") & F.col("listed"), F.col("_sm")).alias("size_matches")))
+
+
+def landed_file_status(objects: DataFrame, history: DataFrame, output_files: DataFrame,
+                       publishes: DataFrame) -> DataFrame:
+    """How far every stored file got: not_announced, rejected, not_cleaned or cleaned, and whether the view shows it.
+
+    ``history`` is route_with_rule_history with its record columns.
+    """
+    latest = F.max_by("decision", F.struct("received_at", "message_id", "pos"))
+    arrivals = (history.where("version_id is not null").groupBy("version_id")
+                .agg(F.when(F.bool_or(F.col("decision") == "routed"), "routed").otherwise(latest).alias("decision")))
+    outputs = (output_files.where("version_id is not null")
+               .groupBy("version_id", F.col("output_dir").alias("_extension"))
+               .agg(F.min("written_at").alias("cleaned_at")))
+    shown = (publishes.where("view_table is not null")
+             .agg(F.max_by("view_table", F.struct("published_at", "publish_id"))).first()[0])
+    cleaned = F.col("cleaned_at").isNotNull()
+    stage = (F.when(cleaned, "cleaned").when(F.col("decision") == "routed", "not_cleaned")
+             .when(F.col("decision").isNotNull(), "rejected").otherwise("not_announced"))
+    in_view = cleaned & F.coalesce(F.col("_extension") == F.lit(shown), F.lit(False))
+    return (objects.select("version_id", "bucket", "object_key", file_extension(F.col("object_key")).alias("_extension"))
+            .join(arrivals, "version_id", "left").join(outputs, ["version_id", "_extension"], "left")
+            .select("version_id", "bucket", "object_key", stage.alias("stage"), "decision", "cleaned_at",
+                    in_view.alias("in_view")))

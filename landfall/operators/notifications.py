@@ -226,3 +226,23 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
                     "first_received_at", "last_received_at",
                     F.col("max_receive_count").cast("int").alias("max_receive_count"),
                     (F.col("_bodies") > 1).alias("bodies_differ")))
+
+
+def stale_first_deliveries(messages: DataFrame, queue: DataFrame, horizon: int) -> DataFrame:
+    """Messages that a stream gets wrong if it remembers message ids for ``horizon`` seconds only.
+
+    Such a stream drops a message first received more than ``horizon`` after it was sent (lost),
+    and takes one received again that long after its first delivery for a new one (repeated).
+    ``needed_seconds`` is the shortest horizon that avoids both.
+    """
+    seen = messages.groupBy("message_id").agg(F.min("received_at").alias("first_received_at"),
+                                              F.max("received_at").alias("last_received_at"))
+
+    def seconds(start: str, end: str) -> Column:
+        return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1e6)
+    waited, spread = seconds("sent_at", "first_received_at"), seconds("first_received_at", "last_received_at")
+    return (seen.join(queue.select("message_id", "sent_at"), "message_id", "left")
+            .select("message_id", "sent_at", "first_received_at", "last_received_at",
+                    F.coalesce(waited > horizon, F.lit(False)).alias("lost"), (spread > horizon).alias("repeated"),
+                    F.greatest(waited, spread).alias("needed_seconds"))
+            .where("lost or repeated"))

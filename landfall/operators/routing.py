@@ -231,11 +231,11 @@ def route_arrivals(messages: DataFrame, rules: DataFrame, *, keep_bounds: bool =
     return routed.select(*cols)
 
 
-def route_objects(objects: DataFrame, rules: DataFrame) -> DataFrame:
+def route_objects(objects: DataFrame, rules: DataFrame, keep_job: bool = False) -> DataFrame:
     """Route listed object versions (no message): the same extension, rule and size checks.
 
     Columns: version_id, bucket, object_key, size_bytes, last_modified, extension,
-    size_mb, decision.
+    size_mb, decision and, with ``keep_job``, the rule's job_name.
     """
     r = broadcast_dimension(rules.select(*RULE_COLUMNS).withColumn("_rule", F.lit(True)))
     o = (objects.select("version_id", "bucket", "object_key", "size_bytes", "last_modified")
@@ -244,7 +244,8 @@ def route_objects(objects: DataFrame, rules: DataFrame) -> DataFrame:
          .withColumn("status", F.lit(VALID)))
     j = o.join(r, o["extension"] == r["file_type"], "left")
     return j.select("version_id", "bucket", "object_key", "size_bytes", "last_modified", "extension",
-                    "size_mb", _decision(F.col("_rule").isNotNull()).alias("decision"))
+                    "size_mb", _decision(F.col("_rule").isNotNull()).alias("decision"),
+                    *(["job_name"] if keep_job else []))
 
 
 def route_with_rule_history(messages: DataFrame, rules: DataFrame, changes: DataFrame, *,
@@ -374,10 +375,14 @@ def rule_overlap_by_case(routed: DataFrame, rules: DataFrame) -> DataFrame:
                    .select("file_type", "folded_type", "job_name", "min_size_mb", "max_size_mb"))
     arrivals = routed.where(F.col("decision") != MISSING_FIELD).select("extension", "size_mb", "size_bytes")
     fits = (F.col("min_size_mb") <= F.col("size_mb")) & (F.col("size_mb") <= F.col("max_size_mb"))
-    return (overlapping.join(arrivals, F.col("file_type") == F.col("extension"), "left")
-            .groupBy("file_type", "folded_type", "job_name")
-            .agg(F.count("extension").alias("arrivals"), F.count_if(fits).alias("routed"),
-                 F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("bytes")))
+    # arrivals meet the broadcast rules and are summed before the shuffle, so a common extension fills no task
+    taken = (arrivals.join(broadcast_dimension(overlapping.select("file_type", "min_size_mb", "max_size_mb")),
+                           F.col("extension") == F.col("file_type"))
+             .groupBy("file_type").agg(F.count("*").alias("arrivals"), F.count_if(fits).alias("routed"),
+                                       F.sum("size_bytes").alias("bytes")))
+    return (overlapping.join(taken, "file_type", "left")
+            .select("file_type", "folded_type", "job_name",
+                    *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("arrivals", "routed", "bytes"))))
 
 
 def unruled_extension_volume(objects: DataFrame, rules: DataFrame, changes: DataFrame) -> DataFrame:

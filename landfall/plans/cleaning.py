@@ -20,6 +20,7 @@ from landfall.functions.delimited import COMMA, TAB, written_value
 from landfall.operators import delimited as dl
 from landfall.operators.routing import ROUTED
 from landfall.sources.delimited_files import file_lines, read_partitioned, write_partitioned
+from landfall.sources.tables import stored
 
 JOB_SEPARATORS = {"clean_csv": COMMA, "clean_tsv": TAB}
 
@@ -30,7 +31,7 @@ class Job:
 
     With a separator, ``change`` gets the records as read (version_id, line_no, columns,
     fields); without one, the captured lines (version_id, line_no, line). What it returns is
-    written, so it decides which records stay and what they say.
+    written under the file's header, so it decides which records stay and what they say.
     """
 
     sep: str | None
@@ -60,7 +61,7 @@ def cleaning_files(routed: DataFrame, jobs: dict[str, str] | None = None) -> Dat
     """Distinct routed versions of the cleaning jobs, each with its first arrival's extension.
 
     ``routed`` is route_arrivals with record columns kept. Columns: version_id, job_name,
-    sep, extension, object_key (as announced).
+    extension, object_key (as announced), arrived (received_at, message_id, pos) and sep.
     """
     seps = F.broadcast(job_separators(routed.sparkSession, jobs))
     first = F.min(F.struct("received_at", "message_id", "pos", "extension", "job_name", "object_key"))
@@ -69,7 +70,8 @@ def cleaning_files(routed: DataFrame, jobs: dict[str, str] | None = None) -> Dat
             .groupBy("version_id")
             .agg(first.alias("a"))
             .select("version_id", F.col("a.job_name").alias("job_name"),
-                    F.col("a.extension").alias("extension"), F.col("a.object_key").alias("object_key"))
+                    F.col("a.extension").alias("extension"), F.col("a.object_key").alias("object_key"),
+                    F.struct("a.received_at", "a.message_id", "a.pos").alias("arrived"))
             .join(seps, "job_name"))
 
 
@@ -213,37 +215,54 @@ def clean_until_stable(lines: DataFrame, files: DataFrame) -> DataFrame:
             .select("version_id", passes.alias("passes"), *(c.alias(n) for n, c in of.items())))
 
 
+def write_kept(hdrs: DataFrame, kept: DataFrame, output_root: str) -> None:
+    """Write the records a job kept, one partition per file under its extension.
+
+    ``hdrs`` has version_id, extension and, for delimited files, sep and columns. A file without
+    a kept record still replaces its partition: by its header, or else by a blank line.
+    """
+    if "columns" in hdrs.columns:
+        rows = file_lines(hdrs, kept, ["extension"])
+    else:
+        rows = (hdrs.join(kept, "version_id", "left")
+                .select("extension", F.col("version_id").alias("file_id"), F.col("line_no").alias("ord"),
+                        F.coalesce("line", F.lit("")).alias("value")))
+    write_partitioned(rows, output_root, ["extension"])
+
+
+def kept_counts(hdrs: DataFrame, kept: DataFrame) -> DataFrame:
+    """version_id and records of every readable file, 0 where nothing was kept."""
+    counts = kept.groupBy("version_id").agg(F.count("*").alias("records"))
+    return (hdrs.select("version_id").join(counts, "version_id", "left")
+            .select("version_id", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
+
+
 def run_named_jobs(lines: DataFrame, routed: DataFrame, output_root: str,
                    jobs: dict[str, Job] | None = None) -> DataFrame:
     """Run the job that each routed file's rule names; version_id, job_name, status and records.
 
-    Every registered job reads all its files in one pass and writes its records as a table
-    under ``output_root/<job>``, partitioned by extension and file. A job name that is not
-    registered gives 'unknown_job', a file without text 'failed'; neither stops the others.
+    Every registered job reads all its files in one pass and writes the records it keeps under
+    ``output_root``, partitioned by extension and file. A job name that is not registered gives
+    'unknown_job', a file without text 'failed'; neither stops the others or touches their output.
     """
     jobs = JOBS if jobs is None else jobs
-    runs = (routed.where((F.col("decision") == ROUTED) & F.col("version_id").isNotNull())
-            .groupBy("version_id", "job_name").agg(F.min("extension").alias("extension")))
-    runs = stage(runs, f"{output_root}/runs")
+    runs = stored(routed.where((F.col("decision") == ROUTED) & F.col("version_id").isNotNull())
+                  .groupBy("version_id", "job_name").agg(F.min("extension").alias("extension")), "runs")
     counts = runs.select("version_id", "job_name", F.lit(0).cast("bigint").alias("records")).limit(0)
     for name, job in jobs.items():
         files = runs.where(F.col("job_name") == name).select("version_id", "extension")
         if job.sep is None:
             source = (lines.join(files.select("version_id"), "version_id")
                       .select("version_id", "line_no", dl.strip_cr(F.col("line")).alias("line")))
+            hdrs = stored(files.join(dl.readable_versions(source), "version_id"), "readable")
         else:
-            source = dl.scan(lines, files.select("version_id", F.lit(job.sep).alias("sep")))[1].select(
-                "version_id", "line_no", "columns", "fields")
-        out = f"{output_root}/{name}"
-        records = job.change(source).join(files, "version_id")
-        (records.withColumn("file_id", F.col("version_id")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("extension", "file_id").parquet(out))
-        written = lines.sparkSession.read.schema(records.schema).parquet(out)
-        counts = counts.union(written.groupBy("version_id").agg(F.count("*").alias("records"))
-                              .select("version_id", F.lit(name).alias("job_name"), "records"))
+            hdrs, source = dl.scan(lines, files.select("version_id", F.lit(job.sep).alias("sep")))
+            hdrs = hdrs.join(files, "version_id")
+            source = source.select("version_id", "line_no", "columns", "fields")
+        kept = stored(job.change(source), "kept")
+        write_kept(hdrs, kept, output_root)
+        counts = counts.unionByName(kept_counts(hdrs, kept).withColumn("job_name", F.lit(name)))
     known = F.coalesce(F.col("job_name").isin(*jobs), F.lit(False)) if jobs else F.lit(False)
-    readable = dl.readable_versions(lines).withColumn("_text", F.lit(True))
-    status = (F.when(~known, "unknown_job").when(F.col("_text").isNull(), "failed").otherwise("succeeded"))
-    return (runs.join(readable, "version_id", "left").join(counts, ["version_id", "job_name"], "left")
-            .select("version_id", "job_name", status.alias("status"),
-                    F.when(status == "succeeded", F.coalesce("records", F.lit(0))).cast("bigint").alias("records")))
+    status = F.when(~known, "unknown_job").when(F.col("records").isNull(), "failed").otherwise("succeeded")
+    return (runs.join(counts, ["version_id", "job_name"], "left")
+            .select("version_id", "job_name", status.alias("status"), "records"))

@@ -20,6 +20,7 @@ from landfall.operators import notifications as nt
 from landfall.operators import routing as rt
 from landfall.plans import cleaning
 from landfall.plans.area import LandingArea
+from landfall.sources.tables import stored
 
 
 def _area(spark: SparkSession, folder: str) -> LandingArea:
@@ -41,6 +42,11 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
     return nt.redelivered_messages(_area(spark, folder).messages)
 
 
+def stale_first_deliveries(spark: SparkSession, folder: str, horizon: int = 600) -> DataFrame:
+    a = _area(spark, folder)
+    return nt.stale_first_deliveries(a.messages, a.table("queue_messages"), horizon)
+
+
 # --------------------------------------------------------------------------- routing
 
 
@@ -118,6 +124,12 @@ def rule_overlap_by_case(spark: SparkSession, folder: str) -> DataFrame:
     return rt.rule_overlap_by_case(a.routed, a.current_rules)
 
 
+def landed_file_status(spark: SparkSession, folder: str) -> DataFrame:
+    a = _area(spark, folder)
+    history = rt.route_with_rule_history(a.messages, a.rules, a.rule_changes, keep_record=True)
+    return landing.landed_file_status(a.objects, history, a.table("output_files"), a.table("publishes"))
+
+
 def unruled_extension_volume(spark: SparkSession, folder: str) -> DataFrame:
     a = _area(spark, folder)
     return rt.unruled_extension_volume(a.objects, a.rules, a.rule_changes)
@@ -176,11 +188,11 @@ def notification_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return dl.scan_result(_area(spark, folder).scanned[1], COMMA)
+    return dl.scan_result(_area(spark, folder).lines, COMMA)
 
 
 def tsv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return dl.scan_result(_area(spark, folder).scanned[1], TAB)
+    return dl.scan_result(_area(spark, folder).lines, TAB)
 
 
 def file_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,6 +306,22 @@ def cleaned_output_all(spark: SparkSession, folder: str, output: str | None = No
                     "columns", "fields"))
 
 
+def cleaned_table_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge every routed file's kept records into one table per extension, matched by column name.
+
+    Tables and their column order stay under ``output``, where later runs add to them; each
+    file's run is reported in ``output/events``.
+    """
+    from landfall.plans.merge import merge_tables
+    a = _area(spark, folder)
+    out = output or a.scratch("merged")
+    files = stored(a.cleaning_files, "merge_files")
+    hdrs, kept = cleaning.clean_records(a.lines, files)
+    kept = stored(kept, "merge_kept")
+    cleaning.run_events(cleaning.isolation(files, hdrs, kept)).write.mode("append").parquet(f"{out}/events")
+    return merge_tables(kept, hdrs.join(files.select("version_id", "extension", "arrived"), "version_id"), out)
+
+
 def cleaned_cells_long(spark: SparkSession, folder: str) -> DataFrame:
     a = _area(spark, folder)
     _, kept = a.cleaned
@@ -346,13 +374,11 @@ def clean_new_files(spark: SparkSession, folder: str, output: str | None = None)
 
     Finished files are those of ``output_files`` and, on a rerun, the partitions in ``output``.
     """
-    from landfall.streaming.sinks import list_children
+    from landfall.sources.delimited_files import written_partitions
     a = _area(spark, folder)
     out = output or a.scratch("new_files")
-    done = a.table("output_files").select("version_id", F.col("output_dir").alias("extension"))
-    if any(name.startswith("extension=") for name in list_children(spark, out)):
-        done = done.union(spark.read.schema("value string, extension string, file_id string").text(out)
-                          .select("file_id", "extension").distinct())
+    done = (a.table("output_files").select("version_id", F.col("output_dir").alias("extension"))
+            .union(written_partitions(spark, out)))
     return _clean_backlog(a, a.routed_now.join(done, ["version_id", "extension"], "left_anti"), out)
 
 
@@ -371,6 +397,28 @@ def run_named_jobs(spark: SparkSession, folder: str, output: str | None = None,
     return cleaning.run_named_jobs(a.lines, a.routed_now, output or a.scratch("named_jobs"), jobs)
 
 
+def redrive_dead_letters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Handle the messages again that the queue gave up on, by the current rules.
+
+    One row per arrival, with what became of it; a dead letter without a stored body gives 'no_body'.
+    """
+    a = _area(spark, folder)
+    dead = a.table("queue_messages").where("dead_lettered_at is not null").select("message_id")
+    routed = stored(rt.route_arrivals(a.messages.join(dead, "message_id", "left_semi"), a.current_rules,
+                                      keep_record=True), "redriven")
+    runs = cleaning.run_named_jobs(a.lines, routed, output or a.scratch("redriven_output"))
+    started = F.col("decision") == rt.ROUTED
+    status = (F.when(F.col("decision").isNull(), "no_body").when(~started, F.col("decision"))
+              .otherwise(F.coalesce("_status", F.lit("failed"))))
+    # a job name can be null, for a rule that names none
+    ran = runs.select(F.col("version_id").alias("_version"), F.col("job_name").alias("_job"),
+                      F.col("status").alias("_status"), "records")
+    return (dead.join(routed, "message_id", "left")
+            .join(ran, started & (F.col("version_id") == F.col("_version")) & F.col("job_name").eqNullSafe(F.col("_job")),
+                  "left")
+            .select("message_id", "pos", "version_id", "job_name", status.alias("status"), "records"))
+
+
 def distinct_cleaned_records(spark: SparkSession, folder: str) -> DataFrame:
     return dl.distinct_records(cleaned_output_all(spark, folder), _area(spark, folder).objects)
 

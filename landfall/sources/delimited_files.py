@@ -35,12 +35,13 @@ def format_line(values: Column, sep: Column) -> Column:
 
 
 def file_lines(hdrs: DataFrame, recs: DataFrame, keys: list[str]) -> DataFrame:
-    """Header line (ord 0) and record lines (ord = line_no) of every file, ready to write.
+    """Header line (a null ord, which sorts first) and record lines (ord = line_no) of every file.
 
     ``hdrs`` has ``keys``, version_id, sep and columns; ``recs`` has version_id, line_no and
     fields. The result has ``keys``, file_id (the version id), ord and value.
     """
-    h = hdrs.select(*keys, "version_id", "sep", F.lit(0).alias("ord"),
+    first = F.lit(None).cast(recs.schema["line_no"].dataType)
+    h = hdrs.select(*keys, "version_id", "sep", first.alias("ord"),
                     format_line(F.col("columns"), F.col("sep")).alias("value"))
     r = (recs.select("version_id", "line_no", "fields")
          .join(hdrs.select(*keys, "version_id", "sep"), "version_id")
@@ -124,6 +125,15 @@ def read_records(spark: SparkSession, paths: list[str], hdrs: DataFrame, sep: st
     return rows.select("version_id", "line_no", "columns", fields.alias("fields"))
 
 
+def written_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """file_id and extension of every partition under ``path``, from the listing of its files alone."""
+    if not any(name.startswith("extension=") for name in list_children(spark, path)):
+        return spark.createDataFrame([], "file_id string, extension string")
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal_path(path)).select("path")
+    return found.select(*(_decoded(F.regexp_extract("path", f"/{k}=([^/]*)/", 1)).alias(k)
+                          for k in ("file_id", "extension"))).distinct()
+
+
 def read_partitioned(spark: SparkSession, path: str, seps: dict[str, str]) -> DataFrame:
     """Read what :func:`write_partitioned` wrote by extension back as the CSV reader would.
 
