@@ -129,10 +129,10 @@ def deprecate_missing(catalog_tables: DataFrame, directories: DataFrame) -> Data
 
 
 def publish_state(catalog_tables: DataFrame, directories: DataFrame, published_at: Column,
-                  output_root: str) -> DataFrame:
+                  output_root: str, created_at: Column | None = None) -> DataFrame:
     """The catalog after a publish at ``published_at``, with the view target marked.
 
-    New tables get ``output_root/<name>`` and ``created_at = published_at``; tables with
+    New tables get ``output_root/<name>`` and ``created_at`` (default ``published_at``); tables with
     data get ``updated_at = published_at``; ``deprecated`` follows :func:`deprecate_missing`.
     """
     dep = deprecate_missing(catalog_tables, directories)
@@ -142,7 +142,7 @@ def publish_state(catalog_tables: DataFrame, directories: DataFrame, published_a
     state = j.select(
         "table_name",
         F.coalesce("_loc", F.concat(F.lit(output_root.rstrip("/") + "/"), F.col("table_name"))).alias("location"),
-        F.coalesce("_created", published_at).alias("created_at"),
+        F.coalesce("_created", published_at if created_at is None else created_at).alias("created_at"),
         F.when(F.col("has_data"), published_at).otherwise(F.col("_updated")).alias("updated_at"),
         "deprecated")
     live = state.where(~F.col("deprecated"))

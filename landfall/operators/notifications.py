@@ -161,6 +161,15 @@ def record_columns(rec: Column) -> list[Column]:
     ]
 
 
+def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``text`` parsed as JSON, null where it is malformed.
+
+    An object that repeats a key is valid JSON and has the last of its values.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.withColumn(name, F.try_parse_json(text))
+
+
 def parse_notifications(messages: DataFrame) -> DataFrame:
     """Judge the earliest delivery of every message.
 
@@ -168,7 +177,7 @@ def parse_notifications(messages: DataFrame) -> DataFrame:
     record_count (valid bodies only) and bad_records (valid records lacking bucket, key or
     an integer size).
     """
-    first = first_deliveries(messages).withColumn("_v", F.try_parse_json("body"))
+    first = with_json(first_deliveries(messages), "body", "_v")
     recs = _records(F.col("_v"))
     status = body_status(F.col("_v"))
 
@@ -194,7 +203,7 @@ def body_arrivals(messages: DataFrame, deduplicated: bool = False) -> DataFrame:
     per message (a stream of first deliveries), so no aggregation is planned.
     """
     first = messages if deduplicated else first_deliveries(messages)
-    first = first.withColumn("_v", F.try_parse_json("body"))
+    first = with_json(first, "body", "_v")
     status = body_status(F.col("_v"))
     recs = F.when(status == VALID, _records(F.col("_v")))
     exploded = (first.select("message_id", "received_at", status.alias("status"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.delimited import COMMA, TAB, written_value
 from landfall.operators import delimited as dl
+from landfall.operators.notifications import with_json
 from landfall.operators.routing import ROUTED
 from landfall.sources.delimited_files import file_lines, read_partitioned, write_partitioned
 from landfall.sources.tables import stored
@@ -40,8 +41,7 @@ class Job:
 
 def json_objects(lines: DataFrame) -> DataFrame:
     """Keep the lines that are one JSON object."""
-    text = F.trim("line")
-    return lines.where(text.startswith("{") & F.try_parse_json(text).isNotNull())
+    return with_json(lines, "line", "_v").where(F.trim("line").startswith("{") & F.col("_v").isNotNull()).drop("_v")
 
 
 JOBS = {"clean_csv": Job(COMMA, dl.drop_null_records), "clean_tsv": Job(TAB, dl.drop_null_records),

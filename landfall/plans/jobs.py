@@ -484,7 +484,8 @@ def _physical_root(a: LandingArea, output_root: str, name: str) -> str:
     return f"{a.scratch(name)}/{output_root}"
 
 
-def _latest_outputs(a: LandingArea, output_root: str):
+def latest_outputs(a: LandingArea, output_root: str):
+    """Write each extension's newest readable routed file: the files, their records, their directories."""
     from landfall.plans import publish as pb
     files, recs = pb.latest_records(a.routed, a.lines)
     stage = a.scratch("latest_stage")
@@ -501,7 +502,7 @@ def cleaned_output_latest(spark: SparkSession, folder: str, output_root: str = "
 
     Returns the kept records of those files, one row per record.
     """
-    _, recs, _ = _latest_outputs(_area(spark, folder), output_root)
+    _, recs, _ = latest_outputs(_area(spark, folder), output_root)
     return recs
 
 
@@ -509,7 +510,7 @@ def discover_tables(spark: SparkSession, folder: str, output_root: str = "cleane
                     database: str = "landing_catalog") -> DataFrame:
     """Crawl the latest output and register one external table per directory."""
     from landfall.plans import publish as pb
-    _, _, dirs = _latest_outputs(_area(spark, folder), output_root)
+    _, _, dirs = latest_outputs(_area(spark, folder), output_root)
     found = pb.discover_tables(spark, dirs)
     pb.register_tables(spark, database, dirs)
     return found
@@ -518,7 +519,7 @@ def discover_tables(spark: SparkSession, folder: str, output_root: str = "cleane
 def infer_table_schema(spark: SparkSession, folder: str, output_root: str = "cleaned") -> DataFrame:
     """Columns and types of each directory of the latest output, from its written files."""
     from landfall.plans import publish as pb
-    _, _, dirs = _latest_outputs(_area(spark, folder), output_root)
+    _, _, dirs = latest_outputs(_area(spark, folder), output_root)
     return pb.infer_table_schema(spark, dirs)
 
 
@@ -547,7 +548,7 @@ def schema_changes(spark: SparkSession, folder: str, output_root: str = "cleaned
     from landfall.plans import publish as pb
     a = _area(spark, folder)
     catalog = catalog or a.scratch("catalog")
-    _, _, dirs = _latest_outputs(a, output_root)
+    _, _, dirs = latest_outputs(a, output_root)
     old, new = _catalogued(a, catalog, "columns"), pb.infer_table_schema(spark, dirs)
     changes = cleaning.stage(cat.schema_changes(old, new), a.scratch("schema_changes"))
     pb.register_tables(spark, database, dirs)
@@ -564,7 +565,7 @@ def deprecate_missing_tables(spark: SparkSession, folder: str, output_root: str
     from landfall.plans import publish as pb
     a = _area(spark, folder)
     catalog = catalog or a.scratch("catalog")
-    _, _, dirs = _latest_outputs(a, output_root)
+    _, _, dirs = latest_outputs(a, output_root)
     old = _catalogued(a, catalog, "tables")
     marks = cleaning.stage(cat.deprecate_missing(old, pb.discover_tables(spark, dirs)), a.scratch("deprecations"))
     marked = (old.drop("deprecated").join(marks.select("table_name", "deprecated"), "table_name")
@@ -581,7 +582,7 @@ def publish_on_success(spark: SparkSession, folder: str, output_root: str = "cle
     when = pb.success_time(a.events)
     if when is None:
         return pb.unpublished_state(a.catalog_tables)
-    _, _, dirs = _latest_outputs(a, output_root)
+    _, _, dirs = latest_outputs(a, output_root)
     return pb.publish(spark, database, a.catalog_tables, a.catalog_columns, dirs, when,
                       output_root, a.scratch("catalog_state"))
 
@@ -611,7 +612,7 @@ def ingest_end_to_end(spark: SparkSession, folder: str, output_root: str = "clea
     out = output or a.scratch("ingest")
     routed = a.routed
     rt.rejected_arrivals(routed).write.mode("overwrite").parquet(f"{out}/rejected_arrivals")
-    _, _, dirs = _latest_outputs(a, output_root)
+    _, _, dirs = latest_outputs(a, output_root)
     run_at = routed.agg(F.max("received_at").alias("t")).collect()[0]["t"]
     iso = cleaning.isolate_failing_files(a.lines, a.cleaning_files)
     cleaning.run_events(iso, run_at).drop("version_id").write.mode("overwrite").parquet(f"{out}/run_events")

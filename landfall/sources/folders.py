@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop filesystem that holds ``path``, and the path as it names it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -13,13 +14,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a committed table (a folder with a ``_SUCCESS`` marker) is at ``path``."""
-    fs, hpath = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, hpath = filesystem(spark, path.rstrip("/") + "/_SUCCESS")
     return fs.exists(hpath)
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.delimited import strip_cr
 from landfall.operators import catalog, landing, routing
-from landfall.plans import cleaning, jobs
+from landfall.plans import cleaning, jobs, merge
 from landfall.plans.publish import quote_identifier
 from landfall.streaming import ingest
 from landfall.streaming import jobs as stream_jobs
@@ -71,6 +71,9 @@ def area(spark, tmp_path_factory):
     table("output_files", [("p1", 10, at(9), "csv", "v1"), ("p2", 5, at(8), "csv", "v1"), ("p3", 1, at(8), "tsv", "v2"),
                            ("p4", 1, at(8), "csv", "lost"), ("p5", 1, at(8), "json", "v5"), ("p6", 1, at(8), "csv", None)],
           "file_path string, size_bytes bigint, written_at timestamp, output_dir string, version_id string")
+    table("queue_messages", [("m1", at(0), None), ("m2", at(-20), at(50)), ("m3", at(3), at(51)), ("gone", at(3), at(52))],
+          "message_id string, sent_at timestamp, dead_lettered_at timestamp")
+    table("publishes", [(1, at(70), "csv"), (2, at(71), None)], "publish_id bigint, published_at timestamp, view_table string")
     return folder
 
 
@@ -150,13 +153,14 @@ def test_crawl_of_other_data_replaces_registered_tables(spark, area, small):
 def test_ingest_stream_publishes_what_it_keeps(spark, area, tmp_path):
     base = str(tmp_path)
     messages = spark.read.parquet(f"{area}/landing_messages.parquet")
+    ingest.store_lines(spark.read.parquet(f"{area}/object_lines.parquet"), f"{base}/lines")
     for part in (messages.where("message_id <= 'm2'"), messages):  # the second landing delivers two again
         part.write.mode("append").parquet(f"{base}/in")
         stream_jobs.dedup_messages(spark.readStream.schema(messages.schema).parquet(f"{base}/in"),
                                    f"{base}/first", f"{base}/ck1")
         ingest.ingest_stream(stream_jobs.first_delivery_stream(spark, f"{base}/first"),
                              lambda: spark.read.parquet(f"{area}/routing_rules.parquet"),
-                             spark.read.parquet(f"{area}/object_lines.parquet"), f"{base}/out", f"{base}/ck2", "streamed")
+                             f"{base}/lines", f"{base}/out", f"{base}/ck2", "streamed")
     want = rows(jobs.cleaned_output_all(spark, area))
     assert len(want) == 5 and rows(ingest.read_cleaned(spark, f"{base}/out")) == want
     assert rows(spark.table("streamed.dynamic_view")) == want
@@ -224,3 +228,122 @@ def test_router_can_read_first_records_only(spark, area):
     read = lambda name: spark.read.parquet(f"{area}/{name}.parquet")
     got = routing.route_arrivals(read("landing_messages"), read("routing_rules"), first_only=True)
     assert rows(got, "message_id", "pos") == [("m1", 0), ("m2", 0), ("m3", 0), ("m4", 0)]
+
+
+def test_a_batch_reads_the_lines_of_its_own_files(spark, area, tmp_path):
+    store = str(tmp_path / "lines")
+    lines = spark.read.parquet(f"{area}/object_lines.parquet")
+    ingest.store_lines(lines, store)
+    ingest.store_lines(lines.where("version_id = 'v1'"), store)  # stored again, not twice
+    got = ingest.lines_of(spark, store, ["v1", "v3", "never captured"])
+    assert rows(got) == rows(lines.where("version_id in ('v1', 'v3')"))
+    assert {f.split("file_id=")[1].split("/")[0] for f in got.inputFiles()} == {"v1", "v3"}
+
+
+def test_a_rerun_that_keeps_nothing_clears_the_output(spark, area, tmp_path):
+    out = str(tmp_path / "out")
+    for change, kept in (("true", 4), ("false", 0)):
+        job = {"clean_csv": cleaning.Job(",", lambda records: records.where(change))}
+        got = jobs.run_named_jobs(spark, area, out, job).where("version_id = 'v1'")
+        assert rows(got, "status", "records") == [("succeeded", kept)]
+        written = spark.read.text(f"{out}/extension=csv/file_id=v1")
+        assert written.count() == kept + 1  # the header stays
+
+
+def test_merged_tables_match_columns_by_name(spark, area, tmp_path):
+    out = str(tmp_path / "merged")
+    for _ in range(2):
+        got = jobs.cleaned_table_merge(spark, area, out)
+        assert rows(got, "version_id", "line_no", "columns", "fields") == [
+            ("v1", 2, ["id", "name"], ["1", "x"]), ("v1", 4, ["id", "name"], ["3", " "]), ("v1", 5, ["id", "name"], ["1", "x"]),
+            ("v2", 2, ["id", "name"], ["1", "x"]), ("v2", 3, ["id", "name"], ["9", "007"])]
+    table = spark.read.parquet(f"{out}/tables/csv")
+    assert rows(table, "_version_id", "id", "name")[3:] == [("v2", "1", "x"), ("v2", "9", "007")]
+
+
+def test_new_columns_go_last_and_stay_there(spark, tmp_path):
+    schema = "version_id string, extension string, columns array<string>, arrived int"
+    first = [("a", "csv", ["id", "x", "X"], 1), ("b", "csv", ["new", "ID", "x"], 2)]
+    later = [("c", "csv", ["zero", "x", "id"], 0)]
+    kept = {"a": ["1", "2", "3"], "b": ["4", "5", "6"], "c": ["7", "8", "9"]}
+    for files, want in ((first, [["1", "2", "3", None], ["5", "6", None, "4"]]), (later, [["9", "8", None, None, "7"]])):
+        records = spark.createDataFrame([(f[0], 1, kept[f[0]]) for f in files], "version_id string, line_no int, fields array<string>")
+        got = merge.merge_tables(records, spark.createDataFrame(files, schema), str(tmp_path))
+        assert [r["fields"] for r in got.orderBy("version_id").collect()] == want
+    assert got.first()["columns"] == ["id", "x", "X", "new", "zero"]
+    assert spark.read.parquet(f"{tmp_path}/tables/csv/_version_id=c").columns == ["_line_no", "id", "x", "X_2", "new", "zero"]
+
+
+def test_dead_letters_are_handled_again(spark, area):
+    assert rows(jobs.redrive_dead_letters(spark, area)) == [
+        ("gone", None, None, None, "no_body", None), ("m2", 0, "v3", "clean_tsv", "succeeded", 1),
+        ("m2", 1, "v4", "clean_csv", "failed", None), ("m2", 2, "v9", "clean_csv", "missing_field", None),
+        ("m3", 0, "v5", "load_json", "succeeded", 1)]
+
+
+def test_every_stored_file_has_a_stage(spark, area):
+    assert rows(jobs.landed_file_status(spark, area), "version_id", "stage", "decision", "in_view") == [
+        ("v1", "cleaned", "routed", True), ("v2", "not_cleaned", "routed", False), ("v3", "rejected", "out_of_bounds", False),
+        ("v4", "not_cleaned", "routed", False), ("v5", "cleaned", "no_rule", False), ("v6", "rejected", "no_rule", False)]
+
+
+def test_stale_first_deliveries(spark, area):
+    assert rows(jobs.stale_first_deliveries(spark, area), "message_id", "lost", "repeated", "needed_seconds") == [
+        ("m2", True, False, 1320.0)]
+
+
+def test_ids_are_forgotten_after_the_horizon(spark, tmp_path):
+    base = str(tmp_path)
+    # one id again within the horizon, and again long after it was forgotten
+    for minute in ([0, 5], [6, 60], [61], [62]):
+        rows_in = [("again" if m in (0, 6, 62) else f"m{m}", at(m), 1, "{}") for m in minute]
+        spark.createDataFrame(rows_in, stream_jobs.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        source = spark.readStream.schema(stream_jobs.MESSAGE_SCHEMA).parquet(f"{base}/in")
+        stream_jobs.dedup_messages(source, f"{base}/first", f"{base}/ck", "10 minutes")
+    got = spark.read.parquet(f"{base}/first").where("message_id = 'again'")
+    assert rows(got, "received_at") == [(at(0),), (at(62),)]
+
+
+def test_a_repeated_json_key_is_valid(spark, area):
+    body = json.dumps({"Records": [record("in/a.csv", "v1")]}).replace('"size": 100', '"size": 1, "size": 100')
+    messages = spark.createDataFrame([("m", at(0), 1, body)], stream_jobs.MESSAGE_SCHEMA)
+    got = routing.route_arrivals(messages, spark.read.parquet(f"{area}/routing_rules.parquet"))
+    assert rows(got, "decision", "size_bytes") == [("routed", 100)]
+
+
+def test_the_whole_flow_by_hand_and_again(spark, area, tmp_path):
+    out = str(tmp_path / "flow")
+    for _ in range(2):
+        view = jobs.ingest_end_to_end(spark, area, database="flow", output=out)
+        assert rows(view) == [("csv", ["name", "id"], ["007", "9"]), ("csv", ["name", "id"], ["x", "1"])]
+        assert rows(spark.read.parquet(f"{out}/rejected_arrivals"), "message_id", "pos", "decision") == [
+            ("m2", 0, "out_of_bounds"), ("m2", 2, "missing_field"), ("m3", 0, "no_rule"), ("m4", 0, "no_rule")]
+        assert rows(spark.read.parquet(f"{out}/alerts"), "message") == [("cannot read v4",)]
+        assert rows(spark.read.parquet(f"{out}/catalog_state/tables"), "table_name", "deprecated", "view_target") == [
+            ("csv", False, True), ("old", True, False)]
+
+
+def test_successes_of_one_batch_cause_one_publish(spark, tmp_path):
+    base, calls = str(tmp_path), []
+    schema = ("event_id string, event_time timestamp, source string, detail_type string, "
+              "detail struct<jobName:string,jobRunId:string,state:string,severity:string,message:string>")
+
+    def event(minute, state):
+        return (f"e{minute}", at(minute), "etl.jobs", "Job State Change", ("clean_csv", f"r{minute}", state, "INFO", ""))
+
+    def publish(first, last, state):
+        calls.append((first, last))
+        if len(calls) == 2:
+            raise RuntimeError("the view statement failed")
+
+    def run():
+        source = spark.readStream.schema(schema).parquet(f"{base}/in")
+        stream_jobs.publish_on_success_stream(source, publish, f"{base}/state", f"{base}/ck")
+
+    for events in ([(5, "SUCCEEDED"), (7, "SUCCEEDED")], [(8, "FAILED")], [(2, "SUCCEEDED")]):
+        spark.createDataFrame([event(*e) for e in events], schema).write.mode("append").parquet(f"{base}/in")
+        try:
+            run()
+        except Exception:
+            run()  # the failed publish is made up for
+    assert calls == [(at(5), at(7)), (at(2), at(7)), (at(2), at(7))]
