@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.keys import decode_key, file_extension, size_class, top_prefix
-from landfall.functions.timeutil import floor_to, seconds_between, utc_date, utc_hour
+from landfall.functions.timeutil import seconds_between, utc_date, utc_hour
 from landfall.operators.notifications import ARRIVAL_FIELDS_SQL
 
 LATE_AFTER_SECONDS = 3600
