@@ -1,13 +1,14 @@
 """Language identification in two steps: the family first, then the language within it.
 
-Both steps use one-versus-rest linear support vector machines over hashed letter n-grams of
-the whole text. Closely related languages share most n-grams, so a separator trained only
-among them weighs the few that differ.
+Both steps use linear support vector machines over hashed letter n-grams of the whole text: one
+per family against all others, then one per pair of languages of the family. Closely related
+languages share most n-grams, so a separator of just two of them weighs the few that differ.
 """
 
 from __future__ import annotations
 
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -53,28 +54,58 @@ def features(text: str) -> np.ndarray | None:
     return (counts / np.linalg.norm(counts)).astype(np.float32)
 
 
-def _separators(x: np.ndarray, labels: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """(classes, weights): one linear SVM per class against the rest (squared hinge loss)."""
-    classes, of = np.unique(labels, return_inverse=True)
-    wanted = np.where(of[:, None] == np.arange(len(classes)), 1.0, -1.0).astype(np.float32)
-    share = np.bincount(of)[of] * len(classes)
-    weight, ahead = (np.zeros((x.shape[1], len(classes)), np.float32) for _ in range(2))
-    for i in range(ROUNDS if len(classes) > 1 else 0):
-        short = np.maximum(0, 1 - wanted * (x @ ahead))
-        step = ahead + 0.5 * (x.T @ (short * wanted / share[:, None])) - 1e-5 * ahead
+def _machines(x: np.ndarray, side: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Weights of one linear SVM per column of ``side`` (squared hinge loss).
+
+    A row is on side 1 or -1 of a machine, or at 0 takes no part; it weighs 1 / ``share``.
+    """
+    weight, ahead = (np.zeros((x.shape[1], side.shape[1]), np.float32) for _ in range(2))
+    for i in range(ROUNDS if side.shape[1] else 0):
+        short = np.maximum(0, 1 - side * (x @ ahead))
+        step = ahead + 0.5 * (x.T @ (short * side / share[:, None])) - 1e-5 * ahead
         ahead = step + i / (i + 3) * (step - weight)
         weight = step
-    return classes.tolist(), weight
+    return weight
+
+
+def _against_rest(x: np.ndarray, labels: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """(classes, weights): one separator per class against all others."""
+    classes, of = np.unique(labels, return_inverse=True)
+    side = np.where(of[:, None] == np.arange(len(classes)), 1, -1).astype(np.float32)
+    return classes.tolist(), _machines(x, side, np.bincount(of)[of] * len(classes))
+
+
+def _against_each(x: np.ndarray, labels: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """(classes, weights): one separator per pair of classes, learned from the rows of these two."""
+    classes, of = np.unique(labels, return_inverse=True)
+    side = np.zeros((len(x), len(classes) * (len(classes) - 1) // 2), np.float32)
+    for i, (a, b) in enumerate(combinations(range(len(classes)), 2)):
+        side[of == a, i], side[of == b, i] = 1, -1
+    return classes.tolist(), _machines(x, side, np.bincount(of)[of] * 2)
 
 
-def _choice(x: np.ndarray, separators) -> tuple[np.ndarray, np.ndarray]:
-    """The best class of each row and a softmax of its margin over the others."""
+def _best(x: np.ndarray, separators) -> tuple[np.ndarray, np.ndarray]:
+    """The class furthest on its own side for each row, and a softmax of its margin over the others."""
     classes, weight = separators
     margins = 4 * (x @ weight)
     odds = np.exp(margins - margins.max(axis=1, keepdims=True))
     return np.array(classes, object)[odds.argmax(axis=1)], odds.max(axis=1) / odds.sum(axis=1)
 
 
+def _vote(x: np.ndarray, separators) -> tuple[np.ndarray, np.ndarray]:
+    """The class that wins most of its pairs for each row, and its chance coupled from these pairs.
+
+    Of classes with equally many wins the likelier one is taken.
+    """
+    classes, weight = separators
+    beats = np.ones((len(x), len(classes), len(classes)))
+    for margin, (a, b) in zip((x @ weight).T.astype(float), combinations(range(len(classes)), 2)):
+        beats[:, a, b], beats[:, b, a] = 1 / (1 + np.exp(-8 * margin)), 1 / (1 + np.exp(8 * margin))
+    chance = 1 / ((1 / beats).sum(axis=2) - (len(classes) - 1))
+    best = ((beats > 0.5).sum(axis=2) + chance / 2).argmax(axis=1)
+    return np.array(classes, object)[best], chance[np.arange(len(x)), best]
+
+
 def train(docs: DataFrame, rows_per_language: int = 600) -> dict:
     """Fit the separators on a bounded sample of the rows of ``docs`` with a lang and a text.
 
@@ -99,8 +130,8 @@ def train(docs: DataFrame, rows_per_language: int = 600) -> dict:
     x = np.frombuffer(b"".join(r["x"] for r in rows), np.float32).reshape(len(rows), -1)
     langs = np.array([r["lang"] for r in rows])
     families = np.array([family_of(lang) for lang in langs])
-    return {"families": _separators(x, families),
-            "languages": {f: _separators(x[families == f], langs[families == f]) for f in np.unique(families)}}
+    return {"families": _against_rest(x, families),
+            "languages": {f: _against_each(x[families == f], langs[families == f]) for f in np.unique(families)}}
 
 
 def predict(docs: DataFrame, model: dict, keep: list[str], prefix: str = "") -> DataFrame:
@@ -121,10 +152,10 @@ def predict(docs: DataFrame, model: dict, keep: list[str], prefix: str = "") ->
             score = np.zeros(len(texts))
             if len(at):
                 x = np.stack([found[i] for i in at])
-                families, sure = _choice(x, model["families"])
+                families, sure = _best(x, model["families"])
                 for family in set(families):
                     rows = families == family
-                    lang[at[rows]], within = _choice(x[rows], model["languages"][family])
+                    lang[at[rows]], within = _vote(x[rows], model["languages"][family])
                     score[at[rows]] = sure[rows] * within
             return [lang.tolist(), score]
         return compute

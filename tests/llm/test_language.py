@@ -1,7 +1,9 @@
 """Language identification: held-out accuracy and odd rows."""
 
 import os
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from landfall.llm import language
@@ -30,3 +32,34 @@ def test_odd_rows_and_stages(spark):
     empty = docs.limit(0)
     assert language.predict(docs, language.train(empty), ["doc_id"]).select("lang_pred").distinct().collect() == [("und",)]
     assert language.keep_identified(empty).collect() == []
+
+
+# made-up texts: three related languages that share half of their words
+SHARED = "casa de la vida es un mar no mas solo tempo canto luna porta"
+OWN = {"es": "hacer noche siempre ciudad lluvia muchos ayer mejor pueblo hijo calle nunca",
+       "it": "fare notte sempre citta pioggia molti ieri meglio paese figlio strada mai",
+       "pt": "fazer noite sempre cidade chuva muitos ontem melhor povo filho rua jamais"}
+
+
+def sentences(seed, count):
+    draw = random.Random(seed)
+    return [(i, " ".join(draw.choices(SHARED.split(), k=10) + draw.choices(OWN[lang].split(), k=10)), lang)
+            for i, lang in enumerate(list(OWN) * count)]
+
+
+def test_three_languages_of_a_family(spark):
+    schema = "doc_id bigint, text string, lang string"
+    model = language.train(spark.createDataFrame(sentences(1, 40), schema))
+    got = language.predict(spark.createDataFrame(sentences(2, 40), schema), model, ["lang"]).collect()
+    assert sum(r["lang"] == r["lang_pred"] for r in got) >= 0.95 * len(got)
+    assert all(0 <= r["score"] <= 1 for r in got)
+
+
+def test_a_pair_is_separated_by_its_own_rows_alone():
+    rows = sentences(3, 20)
+    x, langs = np.stack([language.features(text) for _, text, _ in rows]), np.array([lang for _, _, lang in rows])
+    classes, weight = language._against_each(x, langs)
+    assert classes == ["es", "it", "pt"] and weight.shape == (language.FEATURES, 3)
+    for i, pair in enumerate([("es", "it"), ("es", "pt"), ("it", "pt")]):
+        of_two = np.isin(langs, pair)
+        assert np.allclose(language._against_each(x[of_two], langs[of_two])[1][:, 0], weight[:, i], atol=1e-4)
