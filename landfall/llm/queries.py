@@ -63,10 +63,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC records and describe each as read back."""
+    """Archive all pages as WARC records, look every page up by its URL and describe what is found."""
     path = scratch_path(spark, "warc")
-    warc.write_archive(read_table(spark, folder, "pages"), path)
-    return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    pages = read_table(spark, folder, "pages")
+    warc.write_archive(pages, path)
+    return warc.find_pages(spark, path, pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def piece_token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

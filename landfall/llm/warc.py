@@ -4,7 +4,8 @@ Records lie in the order of their keys (``com,example,www)/path``), each in a gz
 its own. The index has the same order: its lines are packed into compressed blocks, and a
 sparse directory keeps the first and last key of every block. Finding a page takes a binary
 search in the directory, one read of a block, a binary search in it and one read of a
-record.
+record. Many pages are found at once: each task searches one index file's part of the
+directory, reads a block once for all keys in it, and records that lie together in one stretch.
 
 An archive is a folder: ``records`` and ``index`` hold the files, ``directory`` is a Parquet
 table of the blocks. Tasks name their files at random, and the directory lists only those of
@@ -18,7 +19,7 @@ import gzip
 import hashlib
 import json
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -35,6 +36,7 @@ LEVEL = 3
 #: How the record id of a page with a page_id starts.
 _PAGE = "<urn:x-page:"
 _DIRECTORY = "first_key string, last_key string, index_file string, offset bigint, length bigint"
+_PLACE = "file string, offset bigint, length bigint"
 _RECORD = ("page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
            "payload_bytes bigint, payload binary")
 
@@ -137,40 +139,59 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
      .mapInArrow(run, _DIRECTORY).write.parquet(f"{path}/directory"))
 
 
-def _read(spark: SparkSession, path: str, wanted: list[str] | None) -> DataFrame:
+class _Files:
+    """Byte ranges of an archive's files."""
+
+    def __init__(self, path: str) -> None:
+        self.store, self.root = fs.FileSystem.from_uri(path)
+
+    def part(self, name: str, offset: int, length: int) -> bytes:
+        with self.store.open_input_file(f"{self.root}/{name}") as f:
+            return f.read_at(length, offset)
+
+    def lines(self, name: str, offset: int, length: int) -> list[str]:
+        """The index lines of one block."""
+        return gzip.decompress(self.part(name, offset, length)).decode("utf-8", "surrogatepass").split("\n")
+
+
+def _places(lines: list[str]) -> pa.RecordBatch:
+    """Where the records of some index lines lie."""
+    found = [line.split(" ")[2:] for line in lines]
+    return pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.string()),
+                                       *(pa.array([int(f[i]) for f in found], pa.int64()) for i in (1, 2))],
+                                      ["file", "offset", "length"])
+
+
+def _fetch(places: DataFrame, path: str) -> DataFrame:
+    """The records at ``places``; neighbours in a file are read together, up to BLOCK_BYTES at once."""
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    names = [f.split()[0] for f in _RECORD.split(", ")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(path)
+        files = _Files(path)
 
-        def part(name: str, offset: int, length: int) -> bytes:
-            with store.open_input_file(f"{root}/{name}") as f:
-                return f.read_at(length, offset)
+        def read(stretch: list[tuple]) -> pa.RecordBatch:
+            name, start, _ = stretch[0]
+            data = files.part(name, start, stretch[-1][1] + stretch[-1][2] - start)
+            found = [_parse(gzip.decompress(data[at - start:at - start + n])) for _, at, n in stretch]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], names)
 
+        stretch: list[tuple] = []
         for batch in batches:
-            for row in batch.to_pylist():
-                keys = wanted
-                if wanted is not None:
-                    keys = wanted[bisect_left(wanted, row["first_key"]):]
-                    keys = [k for k in keys[:bisect_left(keys, row["last_key"] + "\0")]]
-                    if not keys:
-                        continue
-                lines = gzip.decompress(part(row["index_file"], row["offset"], row["length"])).decode(
-                    "utf-8", "surrogatepass").split("\n")
-                if keys is not None:
-                    ranges = [(bisect_left(lines, k + " "), bisect_left(lines, k + "!")) for k in keys]
-                    lines = [line for a, b in ranges for line in lines[a:b]]
-                places = [(name, int(at), int(n)) for _, _, name, at, n in (line.split(" ") for line in lines)]
-                if keys is None:  # a whole block's records are one stretch of a file
-                    start = places[0][1]
-                    data = part(places[0][0], start, places[-1][1] + places[-1][2] - start)
-                    found = [_parse(gzip.decompress(data[at - start:at - start + n])) for _, at, n in places]
-                else:
-                    found = [_parse(gzip.decompress(part(*place))) for place in places]
-                if found:
-                    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)],
-                                                     [f.split()[0] for f in _RECORD.split(", ")])
-
-    return spark.read.schema(_DIRECTORY).parquet(f"{path}/directory").mapInArrow(run, _RECORD)
+            for place in zip(*(c.to_pylist() for c in batch.columns)):
+                if stretch and (place[:2] != (stretch[-1][0], stretch[-1][1] + stretch[-1][2])
+                                or place[1] + place[2] - stretch[0][1] > BLOCK_BYTES or len(stretch) == BLOCK_LINES):
+                    yield read(stretch)
+                    stretch = []
+                stretch.append(place)
+        if stretch:
+            yield read(stretch)
+
+    return places.mapInArrow(run, _RECORD)
+
+
+def _directory(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_DIRECTORY).parquet(f"{path}/directory")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -178,10 +199,51 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Digest and size are those of the full payload; a revisit has no payload of its own.
     """
-    return _read(spark, path, None)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = _Files(path)
+        for batch in batches:
+            for block in zip(*(c.to_pylist() for c in batch.columns)):
+                yield _places(files.lines(*block))
+
+    return _fetch(_directory(spark, path).select("index_file", "offset", "length").mapInArrow(run, _PLACE), path)
 
 
-def find_pages(spark: SparkSession, path: str, urls: list[str]) -> DataFrame:
-    """The records of the given URLs, as :func:`read_archive` returns them."""
-    rows = spark.createDataFrame([(u,) for u in urls], "url string").select(url_key(F.col("url"))).distinct().collect()
-    return _read(spark, path, sorted(r[0] for r in rows))
+def find_pages(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
+    """The records of all URLs in the column ``url``, as :func:`read_archive` returns them.
+
+    URLs with equal keys (:func:`url_key`) find the same records, and a null finds those without
+    a URL; a record is returned once however often it is asked for. The driver holds the key
+    range of each index file, of which writing makes one a task; blocks are searched in tasks.
+    """
+    directory = _directory(spark, path)
+    ranges = sorted(map(tuple, directory.groupBy("index_file").agg(F.min("first_key"), F.max("last_key"))
+                        .select("min(first_key)", "max(last_key)", "index_file").collect()))
+    firsts, lasts, names = ([r[i] for r in ranges] for i in range(3))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_pylist()
+            # a key with many records can go on through several files
+            found = [(k, name) for k in keys for name in names[bisect_left(lasts, k):bisect_right(firsts, k)]]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)],
+                                             ["key", "index_file"])
+
+    def search(keys: pa.Table, blocks: pa.Table) -> pa.Table:
+        files = _Files(path)
+        blocks = blocks.sort_by("offset")
+        starts, ends = blocks["first_key"].to_pylist(), blocks["last_key"].to_pylist()
+        wanted: dict[int, list[str]] = {}
+        for key in sorted(keys["key"].to_pylist()):
+            for i in range(bisect_left(ends, key), bisect_right(starts, key)):
+                wanted.setdefault(i, []).append(key)
+        found = []
+        for i, inside in sorted(wanted.items()):
+            lines = files.lines(*(blocks[c][i].as_py() for c in ("index_file", "offset", "length")))
+            found.append(_places([line for key in inside
+                                  for line in lines[bisect_left(lines, key + " "):bisect_left(lines, key + "!")]]))
+        return pa.Table.from_batches(found or [_places([])])
+
+    keys = urls.select(url_key(F.col("url")).alias("key")).distinct().mapInArrow(assign, "key string, index_file string")
+    # as many tasks as wrote the archive: keys are small, but the records read for them are not
+    keys, blocks = (df.repartition(max(1, len(names)), "index_file").groupBy("index_file") for df in (keys, directory))
+    return _fetch(keys.cogroup(blocks).applyInArrow(search, _PLACE), path)
