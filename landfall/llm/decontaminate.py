@@ -23,6 +23,8 @@ _FOLD = bytes(c if c > 127 or chr(c).isdigit() or "a" <= chr(c) <= "z" else c +
               for c in range(256))
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 _PAIRS = 1 << 22
+#: Memory that an automaton takes for each word of its items, at most.
+WORD_BYTES = 800
 
 
 def words_of(text: str) -> list[bytes]:
@@ -37,8 +39,9 @@ class SuffixAutomaton:
         self.ids: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.items: list[set[str]] = [set()]
-        self.whole: list[set[str]] = [set()]
+        # by state: the items that hold its window, and the shorter items that end there
+        self.items: dict[int, list[str]] = {}
+        self.whole: dict[int, list[str]] = {}
         self.shortest = min((min(window, len(words)) for _, words in items), default=window)
         self.pairs = np.zeros(_PAIRS, bool)
         coded = [(item, [self.ids.setdefault(w, len(self.ids) + 1) for w in words]) for item, words in items]
@@ -51,12 +54,21 @@ class SuffixAutomaton:
         for item, codes in coded:
             state = 0
             for c in codes:
-                state = at = self.next[state][c]
-                while at > 0 and item not in self.items[at]:
-                    self.items[at].add(item)
-                    at = self.link[at]
+                state = self.next[state][c]
+                # what was read is cut to the last words, so that long items don't climb far
+                while self.length[self.link[state]] >= window:
+                    state = self.link[state]
+                if self.length[state] >= window:
+                    self._note(self.items, state, item)
             if len(codes) < window:
-                self.whole[state].add(item)
+                self._note(self.whole, state, item)
+
+    @staticmethod
+    def _note(found: dict[int, list[str]], state: int, item: str) -> None:
+        """Add an item to a state's; items come one after the other, so the last tells if it is there."""
+        items = found.setdefault(state, [])
+        if not items or items[-1] != item:
+            items.append(item)
 
     @staticmethod
     def _pair(codes: np.ndarray) -> np.ndarray:
@@ -66,8 +78,6 @@ class SuffixAutomaton:
         self.length.append(length)
         self.next.append({} if copied is None else dict(self.next[copied]))
         self.link.append(0 if copied is None else self.link[copied])
-        self.items.append(set())
-        self.whole.append(set())
         return len(self.length) - 1
 
     def _split(self, at: int, c: int, to: int) -> int:
@@ -129,12 +139,12 @@ class SuffixAutomaton:
                 if length >= self.window:
                     while self.length[self.link[at]] >= self.window:
                         at = self.link[at]
-                    items |= self.items[at]
+                    items.update(self.items[at])
                     hit(i - self.window, i)
                 at = state
                 while at > 0 and self.shortest < self.window:
-                    if self.whole[at] and self.length[at] <= length:
-                        items |= self.whole[at]
+                    if at in self.whole and self.length[at] <= length:
+                        items.update(self.whole[at])
                         hit(i - self.length[at], i)
                     at = self.link[at]
         return spans, items
@@ -154,21 +164,24 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str,
     yield block
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 500_000,
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, memory_mb: int = 384,
                   prefix: str = "") -> DataFrame:
     """Every document with n_words, spans and item_ids of the benchmark passages in it.
 
     A passage is ``window`` consecutive words of an item, or a whole item that is shorter.
     spans lists word ranges (word, word_end) with their character ranges (start, end), ends
     exclusive; ranges from different blocks of items may overlap. A null or empty text has no
-    words; items without words match nothing. ``prefix`` goes before the three names; a column
+    words; items without words match nothing.
+
+    Every task holds an automaton of up to ``memory_mb`` (beyond it by one item at most). Items
+    that need more are taken in blocks, each of which reads all documents again. ``prefix`` goes before the three names; a column
     of ``docs`` named like a result is replaced.
     """
     names = [f"{prefix}n_words", f"{prefix}spans", f"{prefix}item_ids"]
     spans_type = "array<struct<word:int,word_end:int,start:int,end:int>>"
     kind = pa.list_(pa.struct([(n, pa.int32()) for n in ("word", "word_end", "start", "end")]))
     found = None
-    for items in _blocks(benchmark, block_words):
+    for items in _blocks(benchmark, (memory_mb << 20) // WORD_BYTES):
         shared = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(items, window))
 
         def start(shared=shared):
