@@ -322,6 +322,18 @@ def cleaned_table_merge(spark: SparkSession, folder: str, output: str | None = N
     return merge_tables(kept, hdrs.join(files.select("version_id", "extension", "arrived"), "version_id"), out)
 
 
+def merged_table_compaction(spark: SparkSession, folder: str, output: str | None = None,
+                            database: str = "merged_tables") -> DataFrame:
+    """Merge every routed file as :func:`cleaned_table_merge` does, then compact and register the tables.
+
+    Returns all rows that the registered tables have, with those of earlier runs in ``output``.
+    """
+    from landfall.plans.merge import compact_tables
+    out = output or _area(spark, folder).scratch("merged")
+    cleaned_table_merge(spark, folder, out)
+    return compact_tables(spark, out, database)
+
+
 def cleaned_cells_long(spark: SparkSession, folder: str) -> DataFrame:
     a = _area(spark, folder)
     _, kept = a.cleaned

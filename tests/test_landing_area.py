@@ -274,6 +274,33 @@ def test_new_columns_go_last_and_stay_there(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/tables/csv/_version_id=c").columns == ["_line_no", "id", "x", "X_2", "new", "zero"]
 
 
+def test_compacted_tables_have_every_row_and_column(spark, tmp_path):
+    heads = "version_id string, extension string, columns array<string>, arrived int"
+    records = "version_id string, line_no int, fields array<string>"
+    out = str(tmp_path)
+
+    def run(files, kept):
+        merge.merge_tables(spark.createDataFrame(kept, records), spark.createDataFrame(files, heads), out)
+        return rows(merge.compact_tables(spark, out, "compacted"), "extension", "version_id", "line_no", "columns", "fields")
+
+    assert run([("1", "csv", ["id", "ID"], 1), ("02", "csv", ["id"], 2), ("3", "it's", ["k"], 3)],
+               [("1", 2, ["a", None]), ("1", 3, ["a", None]), ("02", 2, ["b"])]) == [
+        ("csv", "02", 2, ["id", "ID"], ["b", None]), ("csv", "1", 2, ["id", "ID"], ["a", None]),
+        ("csv", "1", 3, ["id", "ID"], ["a", None])]
+    # a later run brings a column, and cleans a file again of which nothing is left
+    assert run([("4", "csv", ["new", "id"], 4), ("1", "csv", ["id", "ID"], 1)], [("4", 2, ["n", "c"])]) == [
+        ("csv", "02", 2, ["id", "ID", "new"], ["b", None, None]), ("csv", "4", 2, ["id", "ID", "new"], ["c", None, "n"])]
+    assert spark.table("compacted.csv").columns == ["_line_no", "id", "ID_2", "new", "_version_id"]
+    assert len({r[0] for r in spark.table("compacted.csv").select("_metadata.file_path").collect()}) == 1
+    assert len(spark.catalog.listTables("compacted")) == 2
+
+
+def test_compaction_changes_no_merged_row(spark, area, tmp_path):
+    merged = jobs.cleaned_table_merge(spark, area, str(tmp_path / "a"))
+    compacted = jobs.merged_table_compaction(spark, area, str(tmp_path / "b"), "compacted_area")
+    assert compacted.columns == merged.columns and rows(compacted, *merged.columns) == rows(merged, *merged.columns)
+
+
 def test_dead_letters_are_handled_again(spark, area):
     assert rows(jobs.redrive_dead_letters(spark, area)) == [
         ("gone", None, None, None, "no_body", None), ("m2", 0, "v3", "clean_tsv", "succeeded", 1),
