@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from landfall.functions.delimited import COMMA, MAX_COLUMNS, TAB, has_text, strip_cr
 from landfall.operators.delimited import named_headers
 from landfall.sources.folders import list_children
+from landfall.sources.partitions import write_partitions
 
 
 def _written(v: Column, sep: str) -> Column:
@@ -50,20 +51,12 @@ def file_lines(hdrs: DataFrame, recs: DataFrame, keys: list[str]) -> DataFrame:
     return h.unionByName(r).withColumnRenamed("version_id", "file_id").drop("sep")
 
 
-def write_partitioned(lines: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> None:
+def write_partitioned(lines: DataFrame, path: str, keys: list[str]) -> None:
     """Write one part file per (keys, file_id) partition, header first.
 
-    With ``mode='overwrite'`` partitions are replaced dynamically: a rerun or a redelivered
-    file rewrites its own partition and leaves every other one in place.
+    A rerun or a redelivered file rewrites its own partition and leaves every other one in place.
     """
-    parts = [*keys, "file_id"]
-    (lines.repartition(*parts)
-     .sortWithinPartitions(*parts, "ord")
-     .select(*parts, "value")
-     .write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts)
-     .text(path))
+    write_partitions(lines, path, [*keys, "file_id"], "ord", "text")
 
 
 def literal_path(path: str) -> str:
