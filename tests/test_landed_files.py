@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.plans import landed, publish
+from landfall.sources.delimited_files import read_text_lines
+from landfall.sources.folders import LISTING_TASKS
 from landfall.streaming.sinks import read_batches
 
 FILES = {
@@ -83,3 +85,20 @@ def test_crawl_finds_what_earlier_runs_left(spark, tmp_path):
     assert spark.table("crawled.tsv").columns == ["k", "v"] and spark.table("crawled.tsv").count() == 0
     with pytest.raises(Exception, match="(?i)header"):  # rather than a name among the ids
         spark.table("crawled.csv").collect()
+
+
+def test_many_files_are_listed_by_few_tasks(spark, tmp_path):
+    limit = 4 * spark.sparkContext.defaultParallelism
+    paths = [tmp_path / f"{i}.csv" for i in range(limit + 8)]
+    for p in paths:
+        p.write_text("a\n1\n")
+    before = spark.conf.get(LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "list files")
+    try:
+        lines = read_text_lines(spark, [str(p) for p in paths])
+    finally:
+        spark.sparkContext.setJobGroup("default", "")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < sum(s.numTasks for s in stages) <= limit
+    assert lines.count() == 2 * len(paths) and spark.conf.get(LISTING_TASKS) == before
