@@ -1,9 +1,12 @@
 """How the sources of each language differ in their words.
 
-One CountVectorizer per language keeps every term that enough documents hold and turns each
-document into an exact sparse vector of counts. The vectors of a source are summed entry by
-entry, so only terms that occur take space. Shares are smoothed and scaled to whole numbers,
-and all sums are exact.
+One CountVectorizer per language keeps every term that enough documents hold and turns lists
+of terms into exact sparse vectors. The vectors of a source are summed entry by entry, so only
+terms that occur take space. Shares are smoothed and scaled to whole numbers, and all sums are
+exact.
+
+Most words are frequent ones, so the vectorizer does not get the documents themselves. Texts that
+are read together are tallied first, and terms with equal counts share a list (:func:`tallies`).
 
 Two sources are compared over all kept terms, though most terms miss in one or both. A missing
 term has the same share everywhere in a source. So the comparison starts as if neither source
@@ -13,13 +16,16 @@ are equally frequent), and then only for the terms that both have.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import map_texts, stored
+from landfall.llm.frames import stored
 from landfall.session import scratch_path
 
 #: Terms are runs of letters of any script: by byte, A-Z in lower case and other ASCII but a-z as a gap.
@@ -29,6 +35,9 @@ WHOLE = 1_000_000_000
 _VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 #: Stands in the vocabulary of every language, so that none is empty; no text has this term.
 _ALWAYS = "\0"
+#: Bytes of text that are tallied together.
+TEXT_AT_ONCE = 8_000_000
+TALLIES = "lang string, source string, times bigint, terms array<string>"
 
 
 def term_lists(texts: list[str]) -> pa.Array:
@@ -44,6 +53,50 @@ def term_lists(texts: list[str]) -> pa.Array:
     return pa.ListArray.from_arrays(lists, words)
 
 
+def tallies(texts: list[str], langs: pa.Array, sources: pa.Array, least: int) -> pa.RecordBatch:
+    """Lists of terms that say all that a set of texts adds to the counts.
+
+    A list with ``times`` has the terms that occur so often in the texts of a lang and source; each
+    lang and source has an empty one too. The lists without are the documents that matter for
+    keeping a term: it stands in as many of them as texts of the lang hold it, up to ``least``.
+    """
+    lists = term_lists(texts)
+    words = lists.flatten().dictionary_encode()
+    size = max(len(words.dictionary), 1)
+    term = words.indices.to_numpy().astype(np.int64)
+    doc = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    lang, source = langs.dictionary_encode(), sources.dictionary_encode()
+    of_lang = lang.indices.to_numpy().astype(np.int64)
+    group = of_lang * len(source.dictionary) + source.indices.to_numpy()
+
+    used, times = np.unique(group[doc] * size + term, return_counts=True)
+    order = np.lexsort((times, used // size))
+    used, times = used[order], times[order]
+    first = np.flatnonzero((np.diff(used // size, prepend=-1) != 0) | (np.diff(times, prepend=-1) != 0))
+    groups = np.unique(group)
+    picked, lengths = [used % size], [np.diff(first, append=len(used)), np.zeros(len(groups), np.int64)]
+    at = np.concatenate([used[first] // size, groups])
+    at_lang, at_source = [at // len(source.dictionary)], at % len(source.dictionary)
+
+    held = np.unique(doc * size + term)
+    held, documents = np.unique(of_lang[held // size] * size + held % size, return_counts=True)
+    for n in range(min(max(least, 1), documents.max(initial=0))):
+        more = held[documents > n]
+        first_of_lang = np.flatnonzero(np.diff(more // size, prepend=-1))
+        picked.append(more % size)
+        lengths.append(np.diff(first_of_lang, append=len(more)))
+        at_lang.append(more[first_of_lang] // size)
+
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int32)
+    others = pa.nulls(len(offsets) - 1 - len(at), pa.int64())
+    return pa.RecordBatch.from_arrays([
+        lang.dictionary.take(pa.array(np.concatenate(at_lang))),
+        source.dictionary.take(pa.concat_arrays([pa.array(at_source), others])),
+        pa.concat_arrays([pa.array(np.concatenate([times[first], np.ones(len(groups), np.int64)])), others]),
+        pa.ListArray.from_arrays(offsets, words.dictionary.take(pa.array(np.concatenate(picked)))),
+    ], ["lang", "source", "times", "terms"])
+
+
 def share(n: Column, total: Column, kept: Column) -> Column:
     """Smoothed share of a term that occurs ``n`` times among ``total`` occurrences of ``kept`` terms."""
     whole = F.lit(WHOLE).cast("decimal(10,0)") * (n + 2).cast("decimal(19,0)")
@@ -57,25 +110,33 @@ def difference(p: Column, q: Column) -> Column:
 def term_counts(docs: DataFrame, min_documents: int = 10) -> tuple[DataFrame, DataFrame]:
     """(groups, counts): every lang and source; and how often each kept term of the language occurs there."""
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "terms")
-    named = docs.select("text", *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")))
-    (map_texts(named, ["lang", "source"], "terms array<string>", lambda: lambda texts: [term_lists(texts)])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+            edges = np.flatnonzero(np.diff(ends // TEXT_AT_ONCE, prepend=-1))
+            for start, end in zip(edges, [*edges[1:], batch.num_rows]):
+                part = batch.slice(start, end - start)
+                yield tallies([t or "" for t in part["text"].to_pylist()], part["lang"], part["source"], min_documents)
+
+    (docs.select("text", *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).mapInArrow(tally, TALLIES)
      .withColumn("part", F.concat(F.lit("_"), "lang")).write.partitionBy("part").parquet(path))
-    texts = spark.read.schema("lang string, source string, terms array<string>, part string").parquet(path)
-    groups = stored(texts.select("lang", "source").distinct(), "groups")
+    lists = spark.read.schema(f"{TALLIES}, part string").parquet(path)
+    groups = stored(lists.where("times is not null").select("lang", "source").distinct(), "groups")
     counts = None
     for (lang,) in groups.select("lang").distinct().orderBy("lang").collect():
-        of_lang = texts.where(F.col("part") == "_" + lang)
+        of_lang = lists.where(F.col("part") == "_" + lang)
         always = spark.range(min_documents).select(F.array(F.lit(_ALWAYS)).alias("terms"))
         model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=2**31 - 1).fit(
-            of_lang.select("terms").union(always))
+            of_lang.where("times is null").select("terms").union(always))
         saved = scratch_path(spark, "vocabulary")
         model.write().save(saved)
         vocabulary = spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("i", "term"))
         vectors = scratch_path(spark, "vectors")
-        model.transform(of_lang).select("source", "vector").write.parquet(vectors)
-        entries = F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("e")
-        summed = (spark.read.schema(f"source string, vector {_VECTOR}").parquet(vectors).select("source", entries)
-                  .groupBy("source", F.col("e.indices").alias("i")).agg(F.sum(F.col("e.values").cast("bigint")).alias("n"))
+        model.transform(of_lang.where("times is not null")).select("source", "times", "vector").write.parquet(vectors)
+        summed = (spark.read.schema(f"source string, times bigint, vector {_VECTOR}").parquet(vectors)
+                  .select("source", "times", F.explode("vector.indices").alias("i"))
+                  .groupBy("source", "i").agg(F.sum("times").alias("n"))
                   .join(vocabulary, "i").select(F.lit(lang).alias("lang"), "source", "term", "n"))
         kept = vocabulary.where(F.col("term") != _ALWAYS).select(
             F.lit(lang).alias("lang"), F.lit(None).cast("string").alias("source"), "term", F.lit(0).cast("bigint").alias("n"))

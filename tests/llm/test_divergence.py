@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from landfall.llm.divergence import source_divergence
+import pyarrow as pa
+
+from landfall.llm.divergence import source_divergence, tallies
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, term string"
 
@@ -46,3 +48,12 @@ def test_equals_plain_python(spark):
         got = [tuple(r) for r in source_divergence(spark.createDataFrame(rows, SCHEMA), least).collect()]
         assert len(got) == len(set(got)) and set(got) == brute(rows, least)
     assert source_divergence(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_frequent_terms_are_listed_once_for_many_texts():
+    """A thousand made-up texts need as many terms as one, but for the documents that keep a term."""
+    texts = ["the cat saw the dog", "the end"] * 500
+    rows = tallies(texts, pa.array(["en"] * 1000), pa.array(["a", "b"] * 500), 3).to_pylist()
+    counts = {(r["source"], r["times"], *sorted(r["terms"])) for r in rows if r["times"] and r["terms"]}
+    assert counts == {("a", 500, "cat", "dog", "saw"), ("a", 1000, "the"), ("b", 500, "end", "the")}
+    assert [sorted(r["terms"]) for r in rows if r["times"] is None] == [["cat", "dog", "end", "saw", "the"]] * 3
