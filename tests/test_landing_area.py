@@ -1,6 +1,7 @@
 """Jobs over a small landing area whose results are worked out by hand. All rows are made up."""
 
 import json
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.delimited import strip_cr
 from landfall.operators import catalog, landing, routing
+from landfall.operators import delimited as dl
 from landfall.plans import cleaning, jobs, merge
 from landfall.plans.publish import quote_identifier
 from landfall.streaming import ingest
@@ -200,7 +202,6 @@ def test_distinct_records_ignore_column_order(spark, area):
 
 
 def test_extract_history_follows_each_row(spark):
-    from landfall.operators import delimited as dl
     versions = [["id,n", "1,a", "2,b"], ["id,n", "1,a", "2,c", "2,d"], ["id,n", "2,d"], ["id,n", "1,a", "2,d"]]
     lines = spark.createDataFrame([(f"v{v}", "b", "x.csv", i, line) for v, text in enumerate(versions)
                                    for i, line in enumerate(text, 1)],
@@ -212,6 +213,27 @@ def test_extract_history_follows_each_row(spark):
         ("1", "v0", at(2), ["1", "a"]), ("1", "v3", None, ["1", "a"]), ("2", "v0", at(1), ["2", "b"]), ("2", "v1", None, ["2", "d"])]
 
 
+def storing(monkeypatch, module):
+    """The frames that ``module`` stores from now on, by name."""
+    found, store = {}, module.stored
+    monkeypatch.setattr(module, "stored", lambda df, name: found.setdefault(name, df) and store(df, name))
+    return found
+
+
+def test_only_the_top_of_each_file_is_searched_for_its_header(spark, area, monkeypatch):
+    found = storing(monkeypatch, dl)
+    lines = spark.createDataFrame([("v", "b", "x.csv", i, line) for i, line in enumerate(["", "id", "1", "2"], 1)],
+                                  "version_id string, bucket string, object_key string, line_no int, line string")
+    assert rows(dl.headers(dl.delimited_lines(lines)), "header_line_no", "columns") == [(2, ["id"])]
+    assert re.search(r"line_no#\d+ <= 2\b", found["headers"]._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_named_jobs_store_no_column_names_with_each_record(spark, area, tmp_path, monkeypatch):
+    found = storing(monkeypatch, cleaning)
+    jobs.run_named_jobs(spark, area, str(tmp_path / "out"), {"clean_csv": cleaning.JOBS["clean_csv"]})
+    assert found["kept"].columns == ["version_id", "line_no", "fields"]
+
+
 def test_view_target_health(spark):
     publishes = spark.createDataFrame([(1, at(1), None), (2, at(2), "a"), (3, at(3), None), (4, at(3), "b")],
                                       "publish_id bigint, published_at timestamp, view_table string")
