@@ -213,6 +213,25 @@ def test_extract_history_follows_each_row(spark):
         ("1", "v0", at(2), ["1", "a"]), ("1", "v3", None, ["1", "a"]), ("2", "v0", at(1), ["2", "b"]), ("2", "v1", None, ["2", "d"])]
 
 
+def test_renamed_columns_start_a_new_row_history(spark):
+    lines = spark.createDataFrame([(v, "b", "x.csv", i, line) for v, text in (("v0", ["id,n", "1,a"]), ("v1", ["id,m", "1,a"]))
+                                   for i, line in enumerate(text, 1)],
+                                  "version_id string, bucket string, object_key string, line_no int, line string")
+    objects = spark.createDataFrame([("v0", "b", "x.csv", at(0)), ("v1", "b", "x.csv", at(1))],
+                                    "version_id string, bucket string, object_key string, last_modified timestamp")
+    hdrs, recs = dl.scan(lines)
+    assert rows(dl.stored_again(hdrs, objects), "version_id", "no", "same_columns") == [("v0", 1, False), ("v1", 2, False)]
+    assert rows(dl.extract_row_history(recs, hdrs, objects), "from_version_id", "columns", "valid_to") == [
+        ("v0", ["id", "n"], at(1)), ("v1", ["id", "m"], None)]
+
+
+def test_files_stored_once_are_not_parsed_for_their_history(spark, area, monkeypatch):
+    parsed, records = [], dl.records
+    monkeypatch.setattr(dl, "records", lambda lines, hdrs: parsed.append(hdrs.count()) or records(lines, hdrs))
+    assert jobs.extract_row_history(spark, area).count() == 0
+    assert parsed == [0]
+
+
 def storing(monkeypatch, module):
     """The frames that ``module`` stores from now on, by name."""
     found, store = {}, module.stored
