@@ -12,6 +12,7 @@ from landfall.operators import catalog, landing, routing
 from landfall.operators import delimited as dl
 from landfall.plans import cleaning, jobs, merge
 from landfall.plans.publish import quote_identifier
+from landfall.sources.tables import GROUPS_IN_MEMORY
 from landfall.streaming import ingest
 from landfall.streaming import jobs as stream_jobs
 
@@ -253,6 +254,13 @@ def test_named_jobs_store_no_column_names_with_each_record(spark, area, tmp_path
     assert found["kept"].columns == ["version_id", "line_no", "fields"]
 
 
+def test_distinct_values_are_counted_without_sorting_cells(spark, area, monkeypatch):
+    limit, before, store = [], spark.conf.get(GROUPS_IN_MEMORY), jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda df, name: limit.append(int(spark.conf.get(GROUPS_IN_MEMORY))) or store(df, name))
+    assert ("csv", "id", 5, 3.0) in rows(jobs.approx_distinct_values_per_column(spark, area))
+    assert limit == [4096] and spark.conf.get(GROUPS_IN_MEMORY) == before
+
+
 def test_view_target_health(spark):
     publishes = spark.createDataFrame([(1, at(1), None), (2, at(2), "a"), (3, at(3), None), (4, at(3), "b")],
                                       "publish_id bigint, published_at timestamp, view_table string")
