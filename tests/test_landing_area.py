@@ -261,6 +261,13 @@ def test_distinct_values_are_counted_without_sorting_cells(spark, area, monkeypa
     assert limit == [4096] and spark.conf.get(GROUPS_IN_MEMORY) == before
 
 
+def test_quality_report_sorts_no_lines(spark, area):
+    lines = dl.delimited_lines(spark.read.parquet(f"{area}/object_lines.parquet"))
+    plan = dl.file_quality_report(lines, dl.records(lines, dl.headers(lines)))._jdf.queryExecution().sparkPlan().toString()
+    assert [line for line in plan.splitlines() if "Aggregate(" in line and "count(1)" in line]
+    assert not [line for line in plan.splitlines() if "SortAggregate(" in line and "count(1)" in line]
+
+
 def test_view_target_health(spark):
     publishes = spark.createDataFrame([(1, at(1), None), (2, at(2), "a"), (3, at(3), None), (4, at(3), "b")],
                                       "publish_id bigint, published_at timestamp, view_table string")
