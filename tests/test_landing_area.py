@@ -202,6 +202,15 @@ def test_distinct_records_ignore_column_order(spark, area):
     assert got == [("csv", "v1", 2, 3, 2), ("csv", "v1", 4, 1, 1), ("csv", "v2", 3, 1, 1)]
 
 
+def test_distinct_records_carry_their_values_once(spark):
+    recs = spark.createDataFrame([("csv", "v1", 2, ["b", "a"], ["1", None]), ("csv", "v2", 2, ["a", "b"], [None, "1"])],
+                                 "extension string, version_id string, line_no int, columns array<string>, fields array<string>")
+    objects = spark.createDataFrame([("v1", at(0)), ("v2", at(1))], "version_id string, last_modified timestamp")
+    got = dl.distinct_records(recs, objects)
+    assert rows(got) == [("csv", "v1", 2, ["b", "a"], ["1", None], 2, 2)]
+    assert not re.search(r"min\(struct\(.*fields#", got._jdf.queryExecution().analyzed().toString())
+
+
 def test_extract_history_follows_each_row(spark):
     versions = [["id,n", "1,a", "2,b"], ["id,n", "1,a", "2,c", "2,d"], ["id,n", "2,d"], ["id,n", "1,a", "2,d"]]
     lines = spark.createDataFrame([(f"v{v}", "b", "x.csv", i, line) for v, text in enumerate(versions)
