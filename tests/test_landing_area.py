@@ -93,6 +93,14 @@ def test_clean_until_stable_counts_each_files_own_passes(spark, area):
     assert rows(jobs.clean_until_stable(spark, area)) == [("v1", 3, 4, 3, 2), ("v2", 1, 2, 2, 2)]
 
 
+def test_cleaned_records_are_stored_without_their_columns_names(spark, area, tmp_path):
+    jobs.clean_csv_job(spark, area, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/stage/kept").columns == ["version_id", "object_key", "line_no", "fields"]
+    assert rows(jobs.cleaned_output_all(spark, area), "version_id", "columns", "fields") == [
+        ("v1", ["id", "name"], ["1", "x"]), ("v1", ["id", "name"], ["1", "x"]), ("v1", ["id", "name"], ["3", " "]),
+        ("v2", ["name", "id"], ["007", "9"]), ("v2", ["name", "id"], ["x", "1"])]
+
+
 def test_clean_one_file(spark, area, tmp_path):
     out = str(tmp_path / "one")
     assert rows(jobs.clean_file(spark, area, "v1", ",", out)) == [
