@@ -101,6 +101,20 @@ def test_cleaned_records_are_stored_without_their_columns_names(spark, area, tmp
         ("v2", ["name", "id"], ["007", "9"]), ("v2", ["name", "id"], ["x", "1"])]
 
 
+def test_files_are_chosen_once_for_writing_and_reading_back(spark, area, tmp_path):
+    chosen = spark.sparkContext.accumulator(0)
+
+    def choose(sep):
+        chosen.add(1)
+        return sep
+
+    files = (spark.createDataFrame([("v1", ",", "csv")], "version_id string, sep string, extension string")
+             .withColumn("sep", F.udf(choose)("sep")))
+    back = cleaning.roundtrip(spark, spark.read.parquet(f"{area}/object_lines.parquet"), files, str(tmp_path / "out"))
+    assert rows(back, "fields") == [(["1", "x"],), (["1", "x"],), (["3", None],)]
+    assert chosen.value == 1
+
+
 def test_clean_one_file(spark, area, tmp_path):
     out = str(tmp_path / "one")
     assert rows(jobs.clean_file(spark, area, "v1", ",", out)) == [
